@@ -29,6 +29,7 @@ from tidemark.plans.symbols import build_symbol_dimension
 from tidemark.schemas import PANEL_COLUMNS
 from tidemark.session import UTC, materialize, utc_datetime
 from tidemark.sources.archives import scan_archive_files
+from tidemark.sources.feeds import candles as feed_candles
 from tidemark.sources.feeds import feed_table, prepare_files, quarantine
 from tidemark.sources.specs import flatten_contract_specs
 from tidemark.sources import store
@@ -47,13 +48,27 @@ def ingest_feeds(archives: DataFrame, feeds=None, keep: bool = True) -> DataFram
     return materialize(table) if keep else table
 
 
-def input_fingerprints(archives: DataFrame) -> DataFrame:
-    """Per symbol directory: count and order-independent hash of its archive rows
-    (file id, path, landing time and length), the identity of its inputs."""
+def input_fingerprints(archives: DataFrame, requested: DataFrame) -> DataFrame:
+    """Per requested symbol: count and order-independent hash of its archive rows
+    (file id, path, landing time and length), the identity of its inputs.
+
+    Reads archive metadata only; the file contents are never touched.  A symbol
+    without archives gets zero files and a zero digest.
+    """
     symbol = F.get(F.split("path", "/"), 1)
     digest = F.xxhash64("file_id", "path", "modified_at", "length").cast("decimal(38,0)")
-    return (archives.select(symbol.alias("symbol"), digest.alias("d"))
-            .groupBy("symbol").agg(F.count(F.lit(1)).alias("files"), F.sum("d").alias("digest")))
+    per_symbol = (archives.select(symbol.alias("symbol"), digest.alias("d"))
+                  .groupBy("symbol").agg(F.count(F.lit(1)).alias("files"), F.sum("d").alias("digest")))
+    return requested.select("symbol").join(per_symbol, "symbol", "left").select(
+        "symbol", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
+        F.coalesce("digest", F.lit(0).cast("decimal(38,0)")).alias("digest"))
+
+
+def inputs_table(archives: DataFrame, requested: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Fingerprints plus each symbol's latest candle hour (any time, on or off the
+    grid), which later refreshes need to derive the default end date."""
+    latest = feed_candles(feeds).groupBy("symbol").agg(F.max("timestamp").alias("latest_candle"))
+    return input_fingerprints(archives, requested).join(latest, "symbol", "left")
 
 
 def manifest_frame(requested: DataFrame, rows: int, size_bytes: int, start: dt.datetime,
@@ -107,8 +122,7 @@ def build_panel(spark: SparkSession, archives: DataFrame, universe: DataFrame, r
     snapshot = spark.read.parquet(path)
     store.write_side_table(audit_ohlc(snapshot), root, name, "audit")
     store.write_side_table(quarantine(table), root, name, "quarantine")
-    kept = snapshot.select("symbol").distinct()
-    store.write_side_table(input_fingerprints(archives).join(kept, "symbol", "left_semi"), root, name, "inputs")
+    store.write_side_table(inputs_table(archives, plan.requested, table), root, name, "inputs")
     manifest = manifest_frame(plan.requested, snapshot.count(), store.snapshot_bytes(spark, path),
                               plan.start, plan.end_date, built)
     store.write_manifest(manifest, root, name)

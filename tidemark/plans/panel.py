@@ -55,9 +55,13 @@ class PanelPlan:
         return dt.datetime(self.end_date.year, self.end_date.month, self.end_date.day, 23, tzinfo=UTC)
 
 
-def latest_candle_date(feeds: DataFrame) -> dt.date | None:
-    """Date of the latest candle in the feed table (one scalar aggregate)."""
-    latest = candle_rows(feeds).agg(F.max("timestamp").alias("t")).first()["t"]
+def latest_candle_date(feeds: DataFrame, requested: DataFrame | None = None) -> dt.date | None:
+    """Date of the latest candle in the feed table, among ``requested`` symbols
+    when given (one scalar aggregate)."""
+    rows = candle_rows(feeds)
+    if requested is not None:
+        rows = rows.join(requested, "symbol", "left_semi")
+    latest = rows.agg(F.max("timestamp").alias("t")).first()["t"]
     return None if latest is None else utc_date(latest)
 
 
@@ -73,17 +77,17 @@ def plan_panel(feeds: DataFrame, universe: DataFrame, start=DEFAULT_START, end_d
     """Plan the dense hourly panel.
 
     ``feeds`` is the feed table and ``universe`` the requested symbols.
-    ``end_date`` defaults to the date of the latest candle, which costs one
-    aggregate over ``feeds``; materialize ``feeds`` first when it is expensive.
+    ``end_date`` defaults to the date of the latest candle of the requested
+    symbols, which costs one aggregate over ``feeds``; materialize ``feeds`` first when it is expensive.
     With ``fill_funding=False`` the funding rate is left sparse: a value only
     in the hour of a payment.  ``keep_paid_funding`` adds that sparse rate as
     an extra ``paid_funding_rate`` column next to the filled one.
     """
     start_ts = utc_datetime(start)
+    requested = limit_universe(universe.select("symbol"), max_symbols)
     if end_date is None:
-        end_date = latest_candle_date(feeds) or start_ts.date()
+        end_date = latest_candle_date(feeds, requested) or start_ts.date()
     end_day = utc_date(end_date)
-    requested = limit_universe(universe.select("symbol"), max_symbols)
     kept = kept_symbols(requested, feeds)
     hourly = hourly_feeds(feeds).select(
         "symbol", "timestamp", "candle.*", F.col("has_candle"),

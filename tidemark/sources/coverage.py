@@ -21,7 +21,7 @@ MONTHLY_FEEDS = ("klines", "markPrice", "fundingRate")
 def latest_daily_file_date(archives: DataFrame) -> dt.date | None:
     """The greatest ``YYYY-MM-DD`` in any daily file name (reads paths only)."""
     text = F.nullif(F.regexp_extract("path", r"-([0-9]{4}-[0-9]{2}-[0-9]{2})\.zip$", 1), F.lit(""))
-    day = F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(text, "yyyy-MM-dd")
     return archives.select(day.alias("d")).agg(F.max("d").alias("d")).first()["d"]
 
 

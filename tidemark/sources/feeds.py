@@ -150,13 +150,24 @@ def _feed_rows(prepared: DataFrame) -> DataFrame:
     return rows.where(F.col("timestamp").isNotNull() | F.col("quarantine_file").isNotNull())
 
 
-def feed_table(prepared: DataFrame) -> DataFrame:
-    """One aggregate for all feeds and the quarantine.
+def feed_rows(prepared: DataFrame) -> DataFrame:
+    """Typed line rows (with their ``(path, line_no)`` order) and quarantine markers."""
+    return _feed_rows(prepared)
 
-    Rows with NULL ``quarantine_file`` are hourly feed rows keyed by
-    ``(symbol, timestamp)``; the others are rejected files keyed by file id.
-    """
-    rows = _feed_rows(prepared)
+
+def winning_lines(rows: DataFrame) -> DataFrame:
+    """Keep, per ``(symbol, hour, feed)``, only the line with the greatest
+    ``(path, line_no)``, with its order key, so partial results (stream batches,
+    refresh inputs) can be merged again later.  Merging is associative and
+    idempotent: a file seen twice changes nothing."""
+    keys = ["symbol", "timestamp", "feed", "quarantine_file"]
+    values = [c for c in rows.columns if c not in keys]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct("path", "line_no")).alias("w"))
+    return best.select(*keys, "w.*")
+
+
+def reduce_feed_rows(rows: DataFrame) -> DataFrame:
+    """The feed-table aggregate over line rows (or over :func:`winning_lines`)."""
     order = F.struct("path", "line_no")
 
     def latest(value: Column, feed_name: str) -> Column:
@@ -175,6 +186,15 @@ def feed_table(prepared: DataFrame) -> DataFrame:
     )
 
 
+def feed_table(prepared: DataFrame) -> DataFrame:
+    """One aggregate for all feeds and the quarantine.
+
+    Rows with NULL ``quarantine_file`` are hourly feed rows keyed by
+    ``(symbol, timestamp)``; the others are rejected files keyed by file id.
+    """
+    return reduce_feed_rows(_feed_rows(prepared))
+
+
 def hourly_feeds(table: DataFrame) -> DataFrame:
     """Hourly rows of the feed table: one per ``(symbol, timestamp)`` with any feed."""
     return table.where(F.col("quarantine_file").isNull()).drop("quarantine_file", "rejected")
