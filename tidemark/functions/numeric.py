@@ -13,25 +13,39 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 _INF = float("inf")
 
 
+def _only(cell: Column, characters: str) -> Column:
+    """True when ``cell`` is non-empty and made of ``characters`` only."""
+    return (F.translate(cell, characters, "") == F.lit("")) & (cell != F.lit(""))
+
+
 def is_integer_text(cell: Column) -> Column:
     """True when the text is an integer that fits a 64-bit long."""
-    return cell.rlike(INTEGER_PATTERN) & cell.try_cast("bigint").isNotNull()
+    return _only(cell, "0123456789+-") & cell.try_cast("bigint").isNotNull()
 
 
 def integer_cell(cell: Column) -> Column:
-    """The text as a long, or NULL when it is not an integer."""
-    return F.when(cell.rlike(INTEGER_PATTERN), cell.try_cast("bigint"))
+    """The text as a long, or NULL when it is not an integer.
+
+    Restricted to digits and signs, Spark's cast accepts exactly the integer
+    grammar, so no regular expression is needed on this per-line path.
+    """
+    return F.when(_only(cell, "0123456789+-"), cell.try_cast("bigint"))
 
 
 def is_decimal_text(cell: Column) -> Column:
     """True when the text is a finite decimal number."""
-    value = cell.try_cast("double")
-    return cell.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(_INF))
+    return decimal_cell(cell).isNotNull()
 
 
 def decimal_cell(cell: Column) -> Column:
-    """The text as a double, or NULL when it is not a finite decimal number."""
-    return F.when(is_decimal_text(cell), cell.try_cast("double"))
+    """The text as a double, or NULL when it is not a finite decimal number.
+
+    Restricted to digits, signs, a point and an exponent mark, Spark's cast
+    accepts exactly the decimal grammar (no NaN, Infinity, hex or spaces), so no
+    regular expression is needed on this per-line path.
+    """
+    value = F.when(_only(cell, "0123456789+-.eE"), cell.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(_INF), value)
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

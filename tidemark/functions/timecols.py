@@ -23,8 +23,15 @@ def floor_to_hour(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_HOUR_MS * 1000)))
 
 
-def parse_utc_seconds(text: Column) -> Column:
-    """Parse exactly ``YYYY-MM-DD HH:MM:SS`` as a UTC instant; NULL otherwise."""
+def parse_utc_seconds(text: Column, checked: bool = False) -> Column:
+    """Parse exactly ``YYYY-MM-DD HH:MM:SS`` as a UTC instant; NULL otherwise.
+
+    Uses Spark's fast string-to-timestamp cast with an explicit ``Z`` zone, so
+    the session time zone plays no part.  ``checked`` skips the shape test when
+    the caller has already matched the text against that form.
+    """
+    parsed = F.concat(text, F.lit("Z")).try_cast("timestamp")
+    if checked:
+        return parsed
     well_formed = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
     return F.when(well_formed, parsed)

@@ -78,6 +78,22 @@ def text_lines(text: F.Column) -> F.Column:
         F.split(body, r"\r?\n", -1))
 
 
+def spread_for_decompression(files: DataFrame) -> DataFrame:
+    """Give decompression at least one task per core.
+
+    A large store is read in many splits and is left as it is.  A store that
+    arrives in fewer splits than the cluster has cores (one small Parquet file,
+    a micro-batch) is spread round-robin first, so decompression and parsing
+    run in parallel instead of in one task.
+    """
+    try:
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        splits = files.rdd.getNumPartitions()
+    except Exception:
+        return files
+    return files.repartition(cores) if splits < cores else files
+
+
 def scan_archive_files(archives: DataFrame, feeds=None) -> DataFrame:
     """One row per non-empty ``.zip`` archive, decompressed.
 
@@ -89,8 +105,8 @@ def scan_archive_files(archives: DataFrame, feeds=None) -> DataFrame:
     wanted = archives.where((F.col("length") > 0) & F.col("path").endswith(".zip"))
     if feeds is not None:
         wanted = wanted.where(path_feed(F.col("path")).isin(list(feeds)))
-    inflated = (wanted.select("file_id", "path", "modified_at", "content")
-                .mapInArrow(_inflater(), ARCHIVE_FILE_SCHEMA))
+    wanted = spread_for_decompression(wanted.select("file_id", "path", "modified_at", "content"))
+    inflated = wanted.mapInArrow(_inflater(), ARCHIVE_FILE_SCHEMA)
     return inflated.select(
         "file_id", "path",
         path_feed(F.col("path")).alias("feed"),

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidemark.functions.numeric import decimal_cell, integer_cell, is_decimal_text, is_integer_text
+from tidemark.functions.numeric import decimal_cell, integer_cell
 from tidemark.functions.timecols import epoch_ms_to_hour, floor_to_hour, parse_utc_seconds
 from tidemark.operators.quality import ohlc_quality
 
@@ -41,22 +41,42 @@ def _field(cells: Column, position: Column) -> Column:
     return F.get(cells, position - F.lit(1))
 
 
-def _funding_line_is_bad(line: Column) -> Column:
-    cells = _cells(line)
-    calc_time = _field(cells, F.col("pos_time"))
-    rate = _field(cells, F.col("pos_value"))
-    bad_time = ~F.coalesce(is_integer_text(calc_time), F.lit(False))
-    bad_rate = rate.isNotNull() & (rate != F.lit("")) & ~F.coalesce(is_decimal_text(rate), F.lit(False))
-    return bad_time | bad_rate
+# Cell patterns of the strict feeds: an integer, a decimal number, and a time
+# written exactly as YYYY-MM-DD HH:MM:SS.
+_INT = r"[+-]?[0-9]+"
+_DEC = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_TIME = r"[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01]) (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def _interest_line_is_bad(line: Column) -> Column:
-    cells = _cells(line)
-    created = _field(cells, F.col("pos_time"))
-    value = _field(cells, F.col("pos_value"))
-    bad_time = parse_utc_seconds(created).isNull()
-    bad_value = value.isNotNull() & (value != F.lit("")) & ~F.coalesce(is_decimal_text(value), F.lit(False))
-    return bad_time | bad_value
+def _repeat(text: Column, times: Column) -> Column:
+    """``text`` repeated ``times`` times (a column count)."""
+    return F.call_function("repeat", text, times)
+
+
+def _line_pattern(time_cell: str) -> Column:
+    """Per-file regex that a valid data line of a strict feed matches.
+
+    The time column (at 1-based header position ``pos_time``) must hold
+    ``time_cell``; the value column (``pos_value``) must be empty or a decimal
+    number, and may be missing when it comes after the time column.  Other
+    cells are free.  One regex match per line replaces splitting the line and
+    testing cells one by one.
+    """
+    t = F.col("pos_time") - F.lit(1)
+    v = F.col("pos_value") - F.lit(1)
+    time_first = F.concat(
+        F.lit("^"), _repeat(F.lit("[^,]*,"), t), F.lit(time_cell),
+        F.lit("(?:"), _repeat(F.lit(",[^,]*"), v - t - F.lit(1)), F.lit(f",(?:{_DEC})?(?:,.*)?)?$"))
+    value_first = F.concat(
+        F.lit("^"), _repeat(F.lit("[^,]*,"), v), F.lit(f"(?:{_DEC})?"),
+        _repeat(F.lit(",[^,]*"), t - v - F.lit(1)), F.lit(f",{time_cell}(?:,.*)?$"))
+    return F.when(t < v, time_first).otherwise(value_first)
+
+
+def _time_only_pattern() -> Column:
+    """Valid line of an open-interest file without a value column."""
+    t = F.col("pos_time") - F.lit(1)
+    return F.concat(F.lit("^"), _repeat(F.lit("[^,]*,"), t), F.lit(f"{_TIME}(?:,.*)?$"))
 
 
 def prepare_files(files: DataFrame) -> DataFrame:
@@ -84,13 +104,19 @@ def prepare_files(files: DataFrame) -> DataFrame:
                         .otherwise(F.array().cast("array<string>"))).otherwise(F.col("lines"))
     has_data = F.size(data_lines) > 0
     missing_columns = (F.col("pos_time") == 0) | (F.col("pos_value") == 0)
+    funding_pattern = _line_pattern(_INT)
+    interest_pattern = _line_pattern(_TIME)
     funding_reject = (F.when(has_data & missing_columns,
                              F.lit("funding file header lacks calc_time or last_funding_rate"))
-                      .when(has_data & F.exists(data_lines, _funding_line_is_bad),
+                      .when(has_data & F.exists(data_lines, lambda line: ~F.regexp_like(line, funding_pattern)),
                             F.lit("funding file has a bad calc_time or rate cell")))
-    interest_reject = F.when(
-        has_data & (F.col("pos_time") > 0) & F.exists(data_lines, _interest_line_is_bad),
-        F.lit("open-interest file has a bad create_time or value cell"))
+    interest_columns = (F.col("pos_time") > 0) & (F.col("pos_value") > 0)
+    interest_reject = (
+        F.when(has_data & interest_columns & F.exists(data_lines, lambda line: ~F.regexp_like(line, interest_pattern)),
+               F.lit("open-interest file has a bad create_time or value cell"))
+        .when(has_data & (F.col("pos_time") > 0) & (F.col("pos_value") == 0)
+              & F.exists(data_lines, lambda line: ~F.regexp_like(line, _time_only_pattern())),
+              F.lit("open-interest file has a bad create_time cell")))
     rejection = (F.when(F.col("error").isNotNull(), F.col("error"))
                  .when(feed == FUNDING, funding_reject)
                  .when(feed == OPEN_INTEREST, interest_reject))
@@ -124,7 +150,7 @@ def _feed_rows(prepared: DataFrame) -> DataFrame:
     timestamp = (F.when(positional, epoch_ms_to_hour(integer_cell(F.get(cells, 0))))
                  .when(feed == FUNDING, epoch_ms_to_hour(integer_cell(_field(cells, F.col("pos_time")))))
                  .when(feed == OPEN_INTEREST,
-                       floor_to_hour(parse_utc_seconds(_field(cells, F.col("pos_time"))))))
+                       floor_to_hour(parse_utc_seconds(_field(cells, F.col("pos_time")), checked=True))))
     candle = feed == CANDLE
     # Tied to the exploded position, so a filter on the quarantine key is never
     # pushed below the explode into the per-file expressions.
