@@ -123,10 +123,14 @@ def test_listed_symbol_keeps_null_listing_time(spark):
 def test_universe_tokens(spark):
     # Instrument list lines made up for the test, with comments, tabs and CRs.
     lines = ["# list, block 0", "AAAUSDT, BBBUSDT,CCCUSDT", "\tDDDUSDT   \r", "#EEEUSDT  FFFUSDT",
-             "", "aaausdt", "AAAUSDT"]
+             "", "aaausdt", "AAAUSDT", "GGGUSDT\u00a0HHHUSDT\u3000IIIUSDT\x1fJJJUSDT\x85KKKUSDT"]
     df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
     got = sorted(r.symbol for r in read_universe(df).collect())
-    assert got == sorted(["list", "block", "0", "AAAUSDT", "BBBUSDT", "CCCUSDT", "DDDUSDT", "FFFUSDT", "aaausdt"])
+    assert got == sorted(["list", "block", "0", "AAAUSDT", "BBBUSDT", "CCCUSDT", "DDDUSDT", "FFFUSDT", "aaausdt",
+                          "GGGUSDT", "HHHUSDT", "IIIUSDT", "JJJUSDT", "KKKUSDT"])
+    con = duckdb.connect()
+    con.register("universe_lines", df.toPandas())
+    assert sorted(r[0] for r in con.execute(UNIVERSE_SQL).fetchall()) == got
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])

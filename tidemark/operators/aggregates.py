@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidemark.session import materialize
+
 HOURS_PER_YEAR = 8760
 
 
@@ -39,27 +41,92 @@ def sharpe(value: str, periods_per_year: int = HOURS_PER_YEAR) -> Column:
     return F.when(n >= 2, ratio * F.lit(math.sqrt(periods_per_year)))
 
 
+def _order_statistics(values: DataFrame, ranks: list[int], n: int, accuracy: int) -> dict[int, float]:
+    """Exact values at 0-based ``ranks`` of the sorted non-NULL column ``v``.
+
+    ``percentile_approx`` returns values whose rank is within ``n / accuracy``
+    of the requested one, so values at ranks ``k -/+ margin`` bracket the k-th
+    value.  Exact counts below and at the bracket ends locate the rank, and
+    only the values strictly inside the brackets are brought back; their
+    number is bounded by about ``4 * n / accuracy`` per rank, whatever the
+    column holds.  Ties at a bracket end are counted, never collected.
+    """
+    margin = 2 * n // accuracy + 2
+    found: dict[int, float] = {}
+    for _ in range(4):
+        todo = [k for k in ranks if k not in found]
+        if not todo:
+            break
+        fractions = []
+        for k in todo:
+            fractions += [max(0, k - margin) / max(n - 1, 1), min(n - 1, k + margin) / max(n - 1, 1)]
+        bounds = values.agg(F.percentile_approx("v", fractions, accuracy).alias("b")).first()["b"]
+        brackets = {k: (bounds[2 * i], bounds[2 * i + 1]) for i, k in enumerate(todo)}
+        counts = values.agg(*[
+            agg for i, (lo, hi) in enumerate(brackets.values()) for agg in (
+                F.count_if(F.col("v") < F.lit(lo)).alias(f"below{i}"),
+                F.count_if(F.col("v") == F.lit(lo)).alias(f"at_lo{i}"),
+                F.count_if(F.col("v") == F.lit(hi)).alias(f"at_hi{i}"))]).first()
+        inside = F.lit(False)
+        for lo, hi in brackets.values():
+            inside = inside | ((F.col("v") > F.lit(lo)) & (F.col("v") < F.lit(hi)))
+        middle = sorted(r["v"] for r in values.where(inside).collect())
+        for i, (k, (lo, hi)) in enumerate(brackets.items()):
+            below, at_lo, at_hi = counts[f"below{i}"], counts[f"at_lo{i}"], counts[f"at_hi{i}"]
+            between = [x for x in middle if lo < x < hi]
+            if k < below:
+                continue
+            if k < below + at_lo:
+                found[k] = lo
+            elif k < below + at_lo + len(between):
+                found[k] = between[k - below - at_lo]
+            elif k < below + at_lo + len(between) + at_hi:
+                found[k] = hi
+        margin *= 4
+    missing = [k for k in ranks if k not in found]
+    if missing:
+        raise RuntimeError(f"order statistics not bracketed: {missing}")
+    return found
+
+
+def exact_quantiles(df: DataFrame, column: str, probabilities, accuracy: int = 10_000) -> list[float | None]:
+    """Exact quantiles by linear interpolation at ``p * (n - 1)`` between sorted
+    non-NULL values, computed without gathering the column in one place."""
+    values = materialize(df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull()))
+    n = values.count()
+    if n == 0:
+        return [None for _ in probabilities]
+    positions = [p * (n - 1) for p in probabilities]
+    ranks = sorted({int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions})
+    stats = _order_statistics(values, ranks, n, accuracy)
+    out = []
+    for x in positions:
+        lo, hi = int(math.floor(x)), int(math.ceil(x))
+        out.append(stats[lo] + (stats[hi] - stats[lo]) * (x - lo))
+    return out
+
+
 def describe_column(df: DataFrame, column: str) -> DataFrame:
-    """One row: count, null_count, mean, std (sample), min, interpolated quartiles, max.
+    """One row: count, null_count, mean, std (sample), min, quartiles, max.
 
     Quartiles interpolate linearly at ``p * (n - 1)`` between sorted non-NULL
-    values (Spark's exact ``percentile``).
+    values and are exact (see :func:`exact_quantiles`).
     """
     c = F.col(column)
-    quartiles = F.percentile(c, [0.25, 0.5, 0.75])
+    q25, q50, q75 = exact_quantiles(df, column, [0.25, 0.5, 0.75])
     stats = df.agg(
         F.count(c).alias("count"),
         F.count_if(c.isNull()).alias("null_count"),
         F.avg(c).alias("mean"),
         F.stddev_samp(c).alias("std"),
         F.min(c).alias("min"),
-        quartiles.alias("_q"),
         F.max(c).alias("max"),
     )
     return stats.select(
         "count", "null_count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
+        F.lit(q25).cast("double").alias("q25"), F.lit(q50).cast("double").alias("q50"),
+        F.lit(q75).cast("double").alias("q75"),
         "max",
     )

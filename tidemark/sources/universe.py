@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, functions as F
 def read_universe(lines: DataFrame, line: str = "line") -> DataFrame:
     """Distinct symbols of an instrument list.
 
-    Lines split at runs of commas and white space (any Unicode space, tabs and
-    carriage returns included).  Empty tokens and tokens starting with ``#``
+    Lines split at runs of commas and white space: ASCII space, tab, line
+    feed, vertical tab, form feed, carriage return, the information separators
+    U+001C-U+001F, next line U+0085 and every Unicode space separator.  Empty tokens and tokens starting with ``#``
     are dropped; other tokens on the same line stay.  Case is kept.
     """
-    tokens = lines.select(F.explode(F.split(F.col(line), r"[,\s\p{Z}]+", -1)).alias("symbol"))
+    tokens = lines.select(F.explode(F.split(F.col(line), r"[,\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]+", -1)).alias("symbol"))
     return (tokens.where((F.col("symbol") != F.lit("")) & ~F.col("symbol").startswith("#"))
             .distinct())
 
