@@ -45,7 +45,7 @@ def decimal_cell(cell: Column) -> Column:
     regular expression is needed on this per-line path.
     """
     value = F.when(_only(cell, "0123456789+-.eE"), cell.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(_INF), value)
+    return F.nullif(F.nullif(value, F.lit(_INF)), F.lit(-_INF))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

@@ -92,7 +92,7 @@ def _order_statistics(values: DataFrame, ranks: list[int], n: int, accuracy: int
 def exact_quantiles(df: DataFrame, column: str, probabilities, accuracy: int = 10_000) -> list[float | None]:
     """Exact quantiles by linear interpolation at ``p * (n - 1)`` between sorted
     non-NULL values, computed without gathering the column in one place."""
-    values = materialize(df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull()))
+    values = materialize(df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull()), "values")
     n = values.count()
     if n == 0:
         return [None for _ in probabilities]

@@ -45,7 +45,7 @@ def ingest_feeds(archives: DataFrame, feeds=None, keep: bool = True) -> DataFram
     actions can use it without decompressing the archives again.
     """
     table = feed_table(prepare_files(scan_archive_files(archives, feeds)))
-    return materialize(table) if keep else table
+    return materialize(table, "feeds") if keep else table
 
 
 def input_fingerprints(archives: DataFrame, requested: DataFrame) -> DataFrame:

@@ -60,14 +60,19 @@ def scratch_root(spark: SparkSession, label: str = "run") -> str:
     return f"{base}/tidemark-{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read
+    it back, cutting its lineage.
 
     Used where one intermediate feeds several actions, so expensive upstream
-    work (archive decompression) runs once and survives executor loss.
+    work (archive decompression) runs once and later stages survive executor
+    loss without recomputing it.  A written table takes one pass, where an
+    eager ``checkpoint()`` of an uncached plan computes it twice.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{scratch_root(spark, label)}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def utc_datetime(value) -> dt.datetime:

@@ -54,29 +54,35 @@ def _repeat(text: Column, times: Column) -> Column:
 
 
 def _line_pattern(time_cell: str) -> Column:
-    """Per-file regex that a valid data line of a strict feed matches.
+    """Per-file regex (without anchors) that a valid data line of a strict feed matches.
 
     The time column (at 1-based header position ``pos_time``) must hold
     ``time_cell``; the value column (``pos_value``) must be empty or a decimal
     number, and may be missing when it comes after the time column.  Other
-    cells are free.  One regex match per line replaces splitting the line and
-    testing cells one by one.
+    cells are free.
     """
     t = F.col("pos_time") - F.lit(1)
     v = F.col("pos_value") - F.lit(1)
     time_first = F.concat(
-        F.lit("^"), _repeat(F.lit("[^,]*,"), t), F.lit(time_cell),
-        F.lit("(?:"), _repeat(F.lit(",[^,]*"), v - t - F.lit(1)), F.lit(f",(?:{_DEC})?(?:,.*)?)?$"))
+        _repeat(F.lit("[^,\n]*,"), t), F.lit(time_cell),
+        F.lit("(?:"), _repeat(F.lit(",[^,\n]*"), v - t - F.lit(1)), F.lit(f",(?:{_DEC})?(?:,[^\n]*)?)?"))
     value_first = F.concat(
-        F.lit("^"), _repeat(F.lit("[^,]*,"), v), F.lit(f"(?:{_DEC})?"),
-        _repeat(F.lit(",[^,]*"), t - v - F.lit(1)), F.lit(f",{time_cell}(?:,.*)?$"))
+        _repeat(F.lit("[^,\n]*,"), v), F.lit(f"(?:{_DEC})?"),
+        _repeat(F.lit(",[^,\n]*"), t - v - F.lit(1)), F.lit(f",{time_cell}(?:,[^\n]*)?"))
     return F.when(t < v, time_first).otherwise(value_first)
 
 
 def _time_only_pattern() -> Column:
     """Valid line of an open-interest file without a value column."""
     t = F.col("pos_time") - F.lit(1)
-    return F.concat(F.lit("^"), _repeat(F.lit("[^,]*,"), t), F.lit(f"{_TIME}(?:,.*)?$"))
+    return F.concat(_repeat(F.lit("[^,\n]*,"), t), F.lit(f"{_TIME}(?:,[^\n]*)?"))
+
+
+def _all_lines_match(lines: Column, line_pattern: Column) -> Column:
+    """True when every line matches: one possessive regex over the file's lines
+    joined by newlines, instead of a lambda evaluated per line."""
+    pattern = F.concat(F.lit("\\A(?:"), line_pattern, F.lit("\n)*+"), line_pattern, F.lit("\\z"))
+    return F.regexp_like(F.array_join(lines, "\n"), pattern)
 
 
 def prepare_files(files: DataFrame) -> DataFrame:
@@ -104,18 +110,16 @@ def prepare_files(files: DataFrame) -> DataFrame:
                         .otherwise(F.array().cast("array<string>"))).otherwise(F.col("lines"))
     has_data = F.size(data_lines) > 0
     missing_columns = (F.col("pos_time") == 0) | (F.col("pos_value") == 0)
-    funding_pattern = _line_pattern(_INT)
-    interest_pattern = _line_pattern(_TIME)
     funding_reject = (F.when(has_data & missing_columns,
                              F.lit("funding file header lacks calc_time or last_funding_rate"))
-                      .when(has_data & F.exists(data_lines, lambda line: ~F.regexp_like(line, funding_pattern)),
+                      .when(has_data & ~_all_lines_match(data_lines, _line_pattern(_INT)),
                             F.lit("funding file has a bad calc_time or rate cell")))
     interest_columns = (F.col("pos_time") > 0) & (F.col("pos_value") > 0)
     interest_reject = (
-        F.when(has_data & interest_columns & F.exists(data_lines, lambda line: ~F.regexp_like(line, interest_pattern)),
+        F.when(has_data & interest_columns & ~_all_lines_match(data_lines, _line_pattern(_TIME)),
                F.lit("open-interest file has a bad create_time or value cell"))
         .when(has_data & (F.col("pos_time") > 0) & (F.col("pos_value") == 0)
-              & F.exists(data_lines, lambda line: ~F.regexp_like(line, _time_only_pattern())),
+              & ~_all_lines_match(data_lines, _time_only_pattern()),
               F.lit("open-interest file has a bad create_time cell")))
     rejection = (F.when(F.col("error").isNotNull(), F.col("error"))
                  .when(feed == FUNDING, funding_reject)
@@ -135,6 +139,8 @@ def _feed_rows(prepared: DataFrame) -> DataFrame:
     A single ``posexplode`` serves both, so the decompressed files are read by
     one branch of the plan, and no filter on a per-file verdict sits below the
     explode (a pushed-down filter would re-split whole files once per line).
+    Parsing is staged (split once, pick cells, cast each once, then range
+    checks) so no per-line work is repeated.
     """
     accepted = F.col("rejection").isNull()
     no_time_column = (F.col("feed") == OPEN_INTEREST) & (F.col("pos_time") == 0)
@@ -144,36 +150,50 @@ def _feed_rows(prepared: DataFrame) -> DataFrame:
     exploded = prepared.select(
         "file_id", "path", "feed", "symbol", "pos_time", "pos_value", "first_line_no", "rejection",
         F.posexplode(items).alias("pos", "line"))
-    cells = _cells(F.col("line"))
-    feed = F.col("feed")
-    positional = feed.isin(CANDLE, MARK)
-    timestamp = (F.when(positional, epoch_ms_to_hour(integer_cell(F.get(cells, 0))))
-                 .when(feed == FUNDING, epoch_ms_to_hour(integer_cell(_field(cells, F.col("pos_time")))))
-                 .when(feed == OPEN_INTEREST,
-                       floor_to_hour(parse_utc_seconds(_field(cells, F.col("pos_time")), checked=True))))
-    candle = feed == CANDLE
     # Tied to the exploded position, so a filter on the quarantine key is never
     # pushed below the explode into the per-file expressions.
     rejected = F.col("rejection").isNotNull() & F.col("pos").isNotNull()
-    rows = exploded.select(
-        "symbol",
-        F.when(~rejected, feed).alias("feed"),
-        F.when(~rejected, F.col("path")).alias("path"),
+    split = exploded.select(
+        "symbol", "path", "feed", "pos_time", "pos_value",
         F.when(~rejected, F.col("pos") + F.col("first_line_no")).cast("int").alias("line_no"),
-        F.when(~rejected, timestamp).alias("timestamp"),
-        F.when(candle, decimal_cell(F.get(cells, 1))).alias("open"),
-        F.when(candle, decimal_cell(F.get(cells, 2))).alias("high"),
-        F.when(candle, decimal_cell(F.get(cells, 3))).alias("low"),
-        F.when(candle, decimal_cell(F.get(cells, 4))).alias("close"),
-        F.when(candle, decimal_cell(F.get(cells, 5))).alias("volume"),
-        F.when(feed == FUNDING, decimal_cell(_field(cells, F.col("pos_value")))).alias("funding_rate"),
-        F.when(feed == MARK, decimal_cell(F.get(cells, 4))).alias("mark_price"),
-        F.when(feed == OPEN_INTEREST, decimal_cell(_field(cells, F.col("pos_value")))).alias("open_interest"),
         F.when(rejected, F.col("file_id")).alias("quarantine_file"),
         F.when(rejected, F.struct(F.col("path").alias("rejected_path"), F.col("feed").alias("rejected_feed"),
                                   F.col("rejection"))).alias("rejected"),
-    )
-    return rows.where(F.col("timestamp").isNotNull() | F.col("quarantine_file").isNotNull())
+        _cells(F.col("line")).alias("cells"))
+    feed = F.col("feed")
+    cells = F.col("cells")
+    positional = feed.isin(CANDLE, MARK)
+    candle = feed == CANDLE
+    picked = split.select(
+        "symbol", "path", "feed", "line_no", "quarantine_file", "rejected",
+        F.when(positional, F.get(cells, 0)).otherwise(_field(cells, F.col("pos_time"))).alias("time_text"),
+        *[F.when(candle, F.get(cells, i)).alias(f"c{i}") for i in range(1, 6)],
+        F.when(feed == MARK, F.get(cells, 4)).otherwise(_field(cells, F.col("pos_value"))).alias("value_text"))
+    typed = picked.select(
+        "symbol", "path", "feed", "line_no", "quarantine_file", "rejected",
+        F.when(feed == OPEN_INTEREST, parse_utc_seconds(F.col("time_text"), checked=True)).alias("time_value"),
+        F.when(feed != OPEN_INTEREST, integer_cell(F.col("time_text"))).alias("epoch_ms"),
+        *[decimal_cell(F.col(f"c{i}")).alias(f"c{i}") for i in range(1, 6)],
+        decimal_cell(F.col("value_text")).alias("value"))
+    timestamp = F.when(feed == OPEN_INTEREST, floor_to_hour(F.col("time_value"))) \
+        .when(feed.isin(CANDLE, MARK, FUNDING), epoch_ms_to_hour(F.col("epoch_ms")))
+    rows = typed.select(
+        "symbol",
+        F.when(F.col("quarantine_file").isNull(), feed).alias("feed"),
+        F.when(F.col("quarantine_file").isNull(), F.col("path")).alias("path"),
+        "line_no",
+        F.when(F.col("quarantine_file").isNull(), timestamp).alias("timestamp"),
+        F.col("c1").alias("open"), F.col("c2").alias("high"), F.col("c3").alias("low"),
+        F.col("c4").alias("close"), F.col("c5").alias("volume"),
+        F.when(feed == FUNDING, F.col("value")).alias("funding_rate"),
+        F.when(feed == MARK, F.col("value")).alias("mark_price"),
+        F.when(feed == OPEN_INTEREST, F.col("value")).alias("open_interest"),
+        "quarantine_file", "rejected")
+    # Lines without a readable time are not filtered here: a filter would be
+    # pushed down through the staged projections and inline every per-line
+    # expression into its condition.  They form NULL-hour groups in the
+    # aggregate instead, which :func:`hourly_feeds` drops.
+    return rows
 
 
 def feed_rows(prepared: DataFrame) -> DataFrame:
@@ -223,7 +243,8 @@ def feed_table(prepared: DataFrame) -> DataFrame:
 
 def hourly_feeds(table: DataFrame) -> DataFrame:
     """Hourly rows of the feed table: one per ``(symbol, timestamp)`` with any feed."""
-    return table.where(F.col("quarantine_file").isNull()).drop("quarantine_file", "rejected")
+    return (table.where(F.col("quarantine_file").isNull() & F.col("timestamp").isNotNull())
+            .drop("quarantine_file", "rejected"))
 
 
 def candles(table: DataFrame) -> DataFrame:
