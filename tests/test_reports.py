@@ -90,3 +90,30 @@ def test_screen_universe(spark):
     assert [r.symbol for r in screen_universe(panel, dim, cutoff).collect()] == ["A"]
     none = dim.where("symbol = 'C'")
     assert screen_universe(panel, none, cutoff).count() == 0
+
+
+def test_late_archives_against_brute_force(spark):
+    from tidemark.plans.reports import late_archives
+    from tidemark.schemas import ARCHIVE_SCHEMA
+
+    # Archive rows made up for the test; contents are irrelevant here.
+    rows = [
+        (1, "klines/A/A-1h-2022-01.zip", dt.datetime(2022, 2, 1, 12, tzinfo=UTC), 1, b"x"),
+        (2, "klines/A/A-1h-2022-01.zip", dt.datetime(2022, 2, 3, 0, tzinfo=UTC), 1, b"x"),
+        (3, "openInterest/A/A-metrics-2022-01-05.zip", dt.datetime(2022, 1, 7, 1, tzinfo=UTC), 1, b"x"),
+        (4, "openInterest/A/A-metrics-2022-01-05.zip", dt.datetime(2022, 1, 6, 3, tzinfo=UTC), 1, b"x"),
+        (5, "klines/A/readme.txt", dt.datetime(2023, 1, 1, tzinfo=UTC), 1, b"x"),
+    ]
+    got = {r.file_id: r.delay_hours for r in late_archives(spark.createDataFrame(rows, ARCHIVE_SCHEMA)).collect()}
+    assert got == {2: 48.0, 3: 25.0}
+
+
+def test_funding_schedule_changes(spark):
+    from tidemark.plans.reports import funding_schedule_changes
+
+    hours = [0, 8, 16, 24, 28, 32, 36, 44]
+    rows = [("A", dt.datetime(2022, 1, 1, tzinfo=UTC) + dt.timedelta(hours=h), 0.0001) for h in hours]
+    df = spark.createDataFrame(rows, "symbol string, timestamp timestamp, funding_rate double")
+    got = [(r.timestamp.hour + 24 * (r.timestamp.day - 1), r.previous_interval_hours, r.interval_hours)
+           for r in funding_schedule_changes(df).orderBy("timestamp").collect()]
+    assert got == [(28, 8.0, 4.0), (44, 4.0, 8.0)]

@@ -236,6 +236,17 @@ def listing_screened_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.screen_universe(plan.panel, _dimension(spark, data_dir, plan), LISTING_CUTOFF)
 
 
+def late_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives that landed more than a day after the period they cover."""
+    use_utc(spark)
+    return reports.late_archives(read_archives(spark, data_dir), late_after_hours=24.0)
+
+
+def funding_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours where a symbol's observed funding payment interval changes."""
+    return reports.funding_schedule_changes(feed_parts.funding_rates(_feeds(spark, data_dir, [feed_parts.FUNDING])))
+
+
 # Factors --------------------------------------------------------------------
 
 def momentum_funding_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,51 @@ def restated_rows(before: DataFrame, after: DataFrame, columns=PANEL_COLUMNS) ->
               .when(F.col("in_b").isNull(), F.lit("removed"))
               .when(~F.col("a").eqNullSafe(F.col("b")), F.lit("changed")))
     return both.select("symbol", "timestamp", change.alias("change")).where(F.col("change").isNotNull())
+
+
+def late_archives(archives: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Archives that landed more than ``late_after_hours`` after the end of the
+    period they cover.
+
+    The period comes from the file name (``YYYY-MM`` for a monthly file, which
+    ends at the next month's start; ``YYYY-MM-DD`` for a daily file, which ends
+    at the next midnight UTC).  Reads archive metadata only, never contents.
+    Columns: ``file_id, path, feed, symbol, period, period_end, modified_at,
+    delay_hours``.
+    """
+    period = F.regexp_extract("path", r"-([0-9]{4}-[0-9]{2}(?:-[0-9]{2})?)\.zip$", 1)
+    start_day = F.try_to_date(F.when(F.length(period) == 7, F.concat(period, F.lit("-01"))).otherwise(period),
+                              "yyyy-MM-dd")
+    end_day = F.when(F.length(period) == 7, F.add_months(start_day, 1)).otherwise(F.date_add(start_day, 1))
+    staged = archives.select(
+        "file_id", "path",
+        F.get(F.split("path", "/"), 0).alias("feed"), F.get(F.split("path", "/"), 1).alias("symbol"),
+        F.nullif(period, F.lit("")).alias("period"), "modified_at", end_day.alias("_end_day"))
+    with_end = staged.select(
+        "*", F.timestamp_seconds(F.unix_date("_end_day").cast("bigint") * F.lit(86400)).alias("period_end"))
+    delay = (F.unix_micros("modified_at") - F.unix_micros("period_end")) / F.lit(3_600_000_000.0)
+    return (with_end.where(F.col("period").isNotNull() & F.col("period_end").isNotNull())
+            .select("file_id", "path", "feed", "symbol", "period", "period_end", "modified_at",
+                    delay.alias("delay_hours"))
+            .where(F.col("delay_hours") > F.lit(float(late_after_hours))))
+
+
+def funding_schedule_changes(funding: DataFrame) -> DataFrame:
+    """Hours where a symbol's observed funding interval changes.
+
+    ``funding`` holds one row per symbol and payment hour.  The interval is the
+    time since the symbol's previous payment; a row is reported when it differs
+    from the previous interval (for example 8 h to 4 h; a missing payment shows
+    up as a longer interval).  Columns: ``symbol, timestamp,
+    previous_interval_hours, interval_hours``.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("symbol").orderBy("timestamp")
+    hours = (F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(w))) / F.lit(3_600_000_000.0)
+    intervals = funding.select("symbol", "timestamp", hours.alias("interval_hours"))
+    changes = intervals.select("symbol", "timestamp", "interval_hours",
+                               F.lag("interval_hours").over(w).alias("previous_interval_hours"))
+    return (changes.where(F.col("previous_interval_hours").isNotNull()
+                          & (F.col("interval_hours") != F.col("previous_interval_hours")))
+            .select("symbol", "timestamp", "previous_interval_hours", "interval_hours"))
