@@ -119,3 +119,25 @@ def funding_schedule_changes(funding: DataFrame) -> DataFrame:
     return (changes.where(F.col("previous_interval_hours").isNotNull()
                           & (F.col("interval_hours") != F.col("previous_interval_hours")))
             .select("symbol", "timestamp", "previous_interval_hours", "interval_hours"))
+
+
+# Reference SQL (DuckDB) for the late-archive report over the view archives,
+# with archives counted late after 24 hours.
+LATE_ARCHIVES_SQL = r"""
+WITH named AS (
+    SELECT file_id, path, split_part(path, '/', 1) AS feed, split_part(path, '/', 2) AS symbol,
+           nullif(regexp_extract(path, '-([0-9]{4}-[0-9]{2}(-[0-9]{2})?)\.zip$', 1), '') AS period,
+           modified_at
+    FROM archives
+),
+ends AS (
+    SELECT *, CASE WHEN length(period) = 7
+                   THEN try_strptime(period || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH
+                   ELSE try_strptime(period, '%Y-%m-%d') + INTERVAL 1 DAY END AS period_end
+    FROM named WHERE period IS NOT NULL
+)
+SELECT file_id, path, feed, symbol, period, period_end, modified_at,
+       (epoch_us(modified_at) - epoch_us(period_end)) / 3600000000.0 AS delay_hours
+FROM ends
+WHERE period_end IS NOT NULL AND (epoch_us(modified_at) - epoch_us(period_end)) / 3600000000.0 > 24
+"""

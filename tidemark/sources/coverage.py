@@ -68,3 +68,56 @@ def plan_archives(universe: DataFrame, archives: DataFrame, start=dt.date(2022,
         "symbol", "feed", "period", F.lit("daily").alias("granularity"), "path",
         F.coalesce(F.col("present"), F.lit(False)).alias("present"))
     return monthly_rows.unionByName(daily_rows)
+
+
+# Reference SQL (DuckDB) for the coverage plan over the views universe_lines and
+# archives, with the default start 2022-01-01 and the end date taken from the
+# greatest day in a daily file name.
+COVERAGE_PLAN_SQL = r"""
+WITH universe AS (
+    SELECT DISTINCT token AS symbol
+    FROM (SELECT unnest(regexp_split_to_array(line,
+            '[,\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'))
+          AS token FROM universe_lines)
+    WHERE token <> '' AND NOT starts_with(token, '#')
+),
+bounds AS (
+    SELECT DATE '2022-01-01' AS start_day,
+           max(try_strptime(regexp_extract(path, '-([0-9]{4}-[0-9]{2}-[0-9]{2})\.zip$', 1), '%Y-%m-%d'))::DATE
+               AS end_day
+    FROM archives
+),
+present AS (SELECT DISTINCT path FROM archives WHERE length > 0),
+feeds AS (SELECT unnest(['klines', 'markPrice', 'fundingRate']) AS feed),
+months AS (
+    SELECT u.symbol, f.feed, m::DATE AS month, strftime(m, '%Y-%m') AS period,
+           f.feed || '/' || u.symbol || '/' || u.symbol || '-' ||
+           CASE WHEN f.feed = 'fundingRate' THEN 'fundingRate' ELSE '1h' END || '-' || strftime(m, '%Y-%m') || '.zip'
+               AS path
+    FROM universe u, feeds f, bounds b,
+         generate_series(date_trunc('month', b.start_day), b.end_day, INTERVAL 1 MONTH) AS t(m)
+),
+monthly AS (
+    SELECT m.*, p.path IS NOT NULL AS have FROM months m LEFT JOIN present p USING (path)
+),
+days AS (
+    SELECT m.symbol, m.feed, strftime(d, '%Y-%m-%d') AS period
+    FROM monthly m, bounds b,
+         generate_series(greatest(m.month, b.start_day), least(last_day(m.month), b.end_day), INTERVAL 1 DAY) AS t(d)
+    WHERE NOT m.have
+    UNION ALL
+    SELECT u.symbol, 'openInterest', strftime(d, '%Y-%m-%d')
+    FROM universe u, bounds b, generate_series(b.start_day, b.end_day, INTERVAL 1 DAY) AS t(d)
+),
+daily AS (
+    SELECT d.symbol, d.feed, d.period, 'daily' AS granularity,
+           d.feed || '/' || d.symbol || '/' || d.symbol || '-' ||
+           CASE WHEN d.feed = 'fundingRate' THEN 'fundingRate' WHEN d.feed = 'openInterest' THEN 'metrics'
+                ELSE '1h' END || '-' || d.period || '.zip' AS path
+    FROM days d
+)
+SELECT symbol, feed, period, 'monthly' AS granularity, path, true AS present FROM monthly WHERE have
+UNION ALL
+SELECT daily.symbol, daily.feed, daily.period, daily.granularity, daily.path, p.path IS NOT NULL AS present
+FROM daily LEFT JOIN present p USING (path)
+"""
