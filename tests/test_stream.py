@@ -38,3 +38,20 @@ def test_stream_equals_batch_build(spark, scratch):
     run()
     assert restated_rows(full.panel, state.panel()).count() == 0
     assert state.quarantine().count() == 0
+
+
+def test_stream_without_fixed_end_date(spark, scratch):
+    archives_store, *_, symbols = generate(8)
+    archives = archives_store.frame(spark)
+    uni = spark.createDataFrame([(s,) for s in symbols], "symbol string")
+    full = plan_panel(ingest_feeds(archives), uni)
+    landing = f"{scratch}/landing"
+    rows = sorted(archives_store.rows, key=lambda r: r[0])
+    state = PanelStream(spark, uni, f"{scratch}/state")
+    for i in range(3):
+        spark.createDataFrame(rows[i::3], ARCHIVE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    source = spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    query = state.start(source, f"{scratch}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    assert restated_rows(full.panel, state.panel()).count() == 0

@@ -37,6 +37,13 @@ from tidemark.sources.archives import path_symbol, scan_archive_files
 from tidemark.sources.feeds import feed_rows, prepare_files, quarantine, reduce_feed_rows, winning_lines
 from tidemark.sources.store import _write_parquet
 
+BUCKETS = 64
+
+
+def symbol_bucket(symbol: F.Column) -> F.Column:
+    """Hash bucket of a symbol; stored lines are partitioned by it."""
+    return F.pmod(F.xxhash64(symbol), F.lit(BUCKETS)).cast("int")
+
 
 class PanelStream:
     """Stateful panel maintenance over a stream of archive rows.
@@ -96,33 +103,46 @@ class PanelStream:
 
     # Batch handling ------------------------------------------------------------
 
-    def _grid_end(self, lines: DataFrame) -> dt.date:
+    def _grid_end(self, batch_lines: DataFrame, previous_end: dt.date | None) -> dt.date:
+        """The fixed end date, or the latest candle date seen so far.
+
+        Candles only accumulate, so the latest date is the later of the previous
+        batch's end date and this batch's latest candle: no stored state is read.
+        """
         if self.end_date is not None:
             return self.end_date
-        latest = latest_candle_date(reduce_feed_rows(lines), self.universe)
-        return latest or self.grid_start.date()
+        latest = latest_candle_date(reduce_feed_rows(batch_lines), self.universe)
+        candidates = [d for d in (latest, previous_end) if d is not None]
+        return max(candidates) if candidates else self.grid_start.date()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (the ``foreachBatch`` callback)."""
         attempt = "a" + uuid.uuid4().hex
         where = f"batch_id={int(batch_id)}/attempt={attempt}"
         prepared = prepare_files(scan_archive_files(batch))
-        _write_parquet(winning_lines(feed_rows(prepared)), f"{self.root}/lines/{where}")
+        lines = winning_lines(feed_rows(prepared)).withColumn("bucket", symbol_bucket(F.col("symbol")))
+        _write_parquet(lines, f"{self.root}/lines/{where}", partition_by=["bucket"])
         batch_lines = self.spark.read.parquet(f"{self.root}/lines/{where}")
-        _write_parquet(quarantine(reduce_feed_rows(batch_lines)), f"{self.root}/quarantine/{where}")
+        _write_parquet(quarantine(reduce_feed_rows(batch_lines.drop("bucket"))),
+                       f"{self.root}/quarantine/{where}")
 
         committed = self.lines()
-        stored = batch_lines
+        stored = batch_lines.select(*[F.col(c) for c in batch_lines.columns])
         if committed is not None:
             stored = stored.unionByName(committed.drop("batch_id", "attempt"))
-        end_day = self._grid_end(stored)
         previous_end = self._commits().agg(F.max_by("end_date", "batch_id").alias("e")).first()["e"]
+        end_day = self._grid_end(batch_lines.drop("bucket"), previous_end)
         if previous_end is not None and previous_end != end_day:
             touched = self.universe
+            affected = stored
         else:
             touched = (batch.select(path_symbol(F.col("path")).alias("symbol")).distinct()
                        .join(self.universe, "symbol", "left_semi"))
-        affected = stored.join(touched, "symbol", "left_semi")
+            # A small list of bucket ids, so only those partitions of the
+            # stored lines are read.
+            buckets = [r.b for r in touched.select(symbol_bucket(F.col("symbol")).alias("b")).distinct().collect()]
+            affected = stored.where(F.col("bucket").isin(buckets)).join(touched, "symbol", "left_semi")
+        affected = affected.drop("bucket")
         panel = plan_panel(reduce_feed_rows(affected), touched, start=self.grid_start, end_date=end_day).panel
         _write_parquet(panel, f"{self.root}/panel/{where}")
         commit = self.spark.createDataFrame([(int(batch_id), attempt, end_day)],
