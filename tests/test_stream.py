@@ -32,6 +32,7 @@ def test_stream_equals_batch_build(spark, scratch):
     land(chunks[0])
     land(chunks[1])
     run()
+    state.compact()
     land(chunks[2])
     land(chunks[3])
     land(chunks[0])  # the same files again

@@ -28,7 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.plans.panel import DEFAULT_START, latest_candle_date, plan_panel
 from tidemark.schemas import PANEL_SCHEMA
@@ -92,14 +92,49 @@ class PanelStream:
             return self.spark.createDataFrame([], "file_id bigint, path string, feed string, symbol string, error string")
         return rows.drop("batch_id", "attempt").dropDuplicates(["file_id"])
 
+    def _base(self):
+        """The newest compacted panel and the last batch id it includes."""
+        try:
+            bases = (self.spark.read.option("recursiveFileLookup", "true")
+                     .parquet(f"{self.root}/base_commits"))
+        except Exception:
+            return None, -1
+        newest = bases.agg(F.max_by(F.struct("path", "through_batch"), "through_batch").alias("b")).first()["b"]
+        if newest is None:
+            return None, -1
+        return self.spark.read.schema(PANEL_SCHEMA).parquet(newest["path"]), newest["through_batch"]
+
     def panel(self) -> DataFrame:
-        """The current panel: each symbol's rows from its latest committed restatement."""
+        """The current panel: each symbol's rows from its latest committed restatement.
+
+        Restatements newer than the last compaction are read (partition pruning
+        on ``batch_id``); each symbol's newest one is found with a small
+        per-symbol aggregate and a semi-join, so no window partition grows
+        with the number of batches.
+        """
+        base, through = self._base()
         rows = self._committed("panel")
+        if rows is not None:
+            rows = rows.where(F.col("batch_id") > F.lit(through))
         if rows is None:
-            return self.spark.createDataFrame([], PANEL_SCHEMA)
-        latest = Window.partitionBy("symbol")
-        newest = rows.withColumn("_newest", F.max("batch_id").over(latest))
-        return newest.where(F.col("batch_id") == F.col("_newest")).select(*PANEL_SCHEMA.fieldNames())
+            return base if base is not None else self.spark.createDataFrame([], PANEL_SCHEMA)
+        newest = rows.groupBy("symbol").agg(F.max("batch_id").alias("batch_id"))
+        recent = rows.join(newest, ["symbol", "batch_id"], "left_semi").select(*PANEL_SCHEMA.fieldNames())
+        if base is None:
+            return recent
+        return base.join(newest.select("symbol"), "symbol", "left_anti").unionByName(recent)
+
+    def compact(self) -> str:
+        """Write the current panel as a new base, so later reads skip older
+        restatements.  Safe to call between micro-batches; returns its path."""
+        through = self._commits().agg(F.max("batch_id").alias("b")).first()["b"]
+        if through is None:
+            raise ValueError("nothing committed yet")
+        path = f"{self.root}/base/through_{int(through):012d}_a{uuid.uuid4().hex}"
+        _write_parquet(self.panel(), path)
+        record = self.spark.createDataFrame([(path, int(through))], "path string, through_batch bigint")
+        _write_parquet(record, f"{self.root}/base_commits/base_{int(through):012d}_{uuid.uuid4().hex}")
+        return path
 
     # Batch handling ------------------------------------------------------------
 
