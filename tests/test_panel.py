@@ -12,7 +12,7 @@ import random
 import pytest
 
 from tests.archive_kit import Store, kline, ms
-from tests.panel_oracle import brute_force_panel
+from tests.panel_brute_force import brute_force_panel
 from tidemark.plans.build import ingest_feeds
 from tidemark.plans.panel import plan_panel
 from tidemark.schemas import PANEL_COLUMNS
