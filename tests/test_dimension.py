@@ -110,6 +110,11 @@ def test_spec_flattening_edge_cases(spark):
     assert c.min_notional is None and c.tick_size is None
     only_error = spark.createDataFrame([(9, t_new, 429, error)], EXCHANGE_INFO_SCHEMA)
     assert flatten_contract_specs(only_error).count() == 0
+    odd = _body([_entry("TXTUSDT", onboard="1640995200000", tickSize=1), _entry("NUMUSDT")])
+    odd_specs = {r.symbol: r for r in flatten_contract_specs(
+        spark.createDataFrame([(10, t_new, 200, odd)], EXCHANGE_INFO_SCHEMA)).collect()}
+    assert set(odd_specs) == {"TXTUSDT", "NUMUSDT"}
+    assert odd_specs["TXTUSDT"].listing_time == dt.datetime(2022, 1, 1)
 
 
 def test_listed_symbol_keeps_null_listing_time(spark):

@@ -45,6 +45,17 @@ def test_scan_lines_terminators_members_and_errors(spark):
     assert len({r.file_id for r in rows}) == 3
 
 
+def test_archive_without_members_has_no_lines(spark):
+    import io
+    import zipfile
+
+    buffer = io.BytesIO()
+    zipfile.ZipFile(buffer, "w").close()
+    s = Store()
+    s.add("klines/AAA/AAA-1h-2022-01-01.zip", buffer.getvalue())
+    assert archive_lines(scan_archive_files(s.frame(spark))).count() == 0
+
+
 def test_candles_header_bad_cells_flags_and_dedupe(spark):
     s = Store()
     header = "open_time,open,high,low,close,volume,close_time,quote_volume,count,a,b,ignore"

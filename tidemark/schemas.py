@@ -78,6 +78,8 @@ UNIVERSE_LINES_SCHEMA = T.StructType([
 ])
 
 # JSON layout of a contract-spec response; only the keys the dimension needs.
+# Every leaf is read as text (JSON numbers included) and typed afterwards, so
+# one odd value cannot void a whole response.
 _FILTER = T.StructType([
     T.StructField("filterType", T.StringType()),
     T.StructField("tickSize", T.StringType()),
@@ -92,8 +94,8 @@ _SPEC_ENTRY = T.StructType([
     T.StructField("marginAsset", T.StringType()),
     T.StructField("contractType", T.StringType()),
     T.StructField("status", T.StringType()),
-    T.StructField("onboardDate", T.LongType()),
-    T.StructField("deliveryDate", T.LongType()),
+    T.StructField("onboardDate", T.StringType()),
+    T.StructField("deliveryDate", T.StringType()),
     T.StructField("filters", T.ArrayType(_FILTER)),
 ])
 SPEC_BODY_SCHEMA = T.StructType([T.StructField("symbols", T.ArrayType(_SPEC_ENTRY))])

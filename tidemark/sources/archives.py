@@ -37,7 +37,7 @@ def _inflater():
                 with zipfile.ZipFile(io.BytesIO(blob)) as archive:
                     members = archive.infolist()
                     if not members:
-                        return None, "archive has no member"
+                        return "", None  # a readable archive without a member has no lines
                     data = archive.read(members[0])
             except Exception as exc:  # any unreadable archive becomes an error row
                 return None, f"unreadable archive: {type(exc).__name__}: {exc}"

@@ -18,9 +18,12 @@ def _last_filter(filters: Column, kind: str) -> Column:
     return F.try_element_at(F.filter(filters, lambda f: f["filterType"] == F.lit(kind)), F.lit(-1))
 
 
-def _epoch_ms_or_null(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp; 0 or absent gives NULL."""
-    return F.timestamp_millis(F.nullif(ms, F.lit(0)))
+def _epoch_ms_or_null(text: Column) -> Column:
+    """Epoch milliseconds (JSON number or text) to a timestamp; 0, absent or
+    unreadable gives NULL."""
+    ms = text.try_cast("bigint")
+    inside = ms.between(-62_135_596_800_000, 253_402_300_799_999)
+    return F.when(inside, F.timestamp_millis(F.nullif(ms, F.lit(0))))
 
 
 def latest_responses(exchange_info: DataFrame) -> DataFrame:
