@@ -195,5 +195,6 @@ def test_sharpe_and_tail(spark):
     assert got.sharpe == pytest.approx(statistics.mean(values) / statistics.stdev(values) * math.sqrt(8760))
     assert [r.timestamp.replace(tzinfo=UTC) for r in strategy.tail(df, n=5).collect()] == \
         [t for t, _ in rows][::-1][:5]
+    assert [r.timestamp.replace(tzinfo=UTC) for r in strategy.head(df, n=2).collect()] == [t for t, _ in rows][:2]
     one = spark.createDataFrame(rows[:1], "timestamp timestamp, net_ret double")
     assert strategy.returns_sharpe(one).first().sharpe is None

@@ -110,6 +110,11 @@ def returns_sharpe(returns: DataFrame, value: str = "net_ret") -> DataFrame:
     return returns.agg(F.count(value).alias("hours"), sharpe(value).alias("sharpe"))
 
 
+def head(df: DataFrame, order: str = "timestamp", n: int = 5) -> DataFrame:
+    """The ``n`` rows with the smallest ``order`` (a top-k, never a full sort)."""
+    return df.orderBy(F.col(order).asc()).limit(n)
+
+
 def tail(df: DataFrame, order: str = "timestamp", n: int = 5) -> DataFrame:
     """The ``n`` rows with the greatest ``order`` (a top-k, computed per partition
     and merged, never a full sort)."""
