@@ -132,3 +132,18 @@ def test_max_symbols_caps_alphabetically(spark):
     uni = spark.createDataFrame([("CUSDT",), ("AUSDT",), ("BUSDT",)], "symbol string")
     plan = plan_panel(ingest_feeds(store.frame(spark)), uni, max_symbols=2)
     assert sorted(r.symbol for r in plan.panel.select("symbol").distinct().collect()) == ["AUSDT", "BUSDT"]
+
+
+def test_quote_volume_gives_a_real_vwap(spark):
+    from tidemark.plans.factors import vwap_deviation
+
+    store = Store()
+    line = kline(0, 10, 12, 9, 11, 5)
+    cells = line.split(",")
+    cells[7] = "50"  # traded notional 50 over volume 5: VWAP 10, close 11
+    store.add_text("klines/AUSDT/AUSDT-1h-2022-01.zip", ",".join(cells) + "\n" + kline(1, 11, 12, 10, 11, 1) + "\n")
+    uni = spark.createDataFrame([("AUSDT",)], "symbol string")
+    plan = plan_panel(ingest_feeds(store.frame(spark)), uni, end_date=dt.date(2022, 1, 1), keep_quote_volume=True)
+    row = plan.panel.where("timestamp = '2022-01-01 00:00:00'").select(
+        "quote_volume", vwap_deviation("quote_volume").alias("dev")).first()
+    assert row.quote_volume == 50.0 and row.dev == pytest.approx(0.1)

@@ -35,7 +35,7 @@ from tidemark.sources.universe import limit_universe
 DEFAULT_START = dt.datetime(2022, 1, 1, tzinfo=UTC)
 BUILD_VERSION = "1.10"
 
-_VALUES = ["open", "high", "low", "close", "volume", "has_candle",
+_VALUES = ["open", "high", "low", "close", "volume", "quote_volume", "has_candle",
            "funding_rate", "mark_price", "open_interest"]
 
 
@@ -73,7 +73,8 @@ def kept_symbols(requested: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def plan_panel(feeds: DataFrame, universe: DataFrame, start=DEFAULT_START, end_date=None,
                max_symbols: int | None = None, fill_funding: bool = True,
-               partitions: int | None = None, keep_paid_funding: bool = False) -> PanelPlan:
+               partitions: int | None = None, keep_paid_funding: bool = False,
+               keep_quote_volume: bool = False) -> PanelPlan:
     """Plan the dense hourly panel.
 
     ``feeds`` is the feed table and ``universe`` the requested symbols.
@@ -81,7 +82,9 @@ def plan_panel(feeds: DataFrame, universe: DataFrame, start=DEFAULT_START, end_d
     symbols, which costs one aggregate over ``feeds``; materialize ``feeds`` first when it is expensive.
     With ``fill_funding=False`` the funding rate is left sparse: a value only
     in the hour of a payment.  ``keep_paid_funding`` adds that sparse rate as
-    an extra ``paid_funding_rate`` column next to the filled one.
+    an extra ``paid_funding_rate`` column next to the filled one, and
+    ``keep_quote_volume`` the candle's traded quote volume as ``quote_volume``
+    (NULL in gaps), for a VWAP from real traded notional.
     """
     start_ts = utc_datetime(start)
     requested = limit_universe(universe.select("symbol"), max_symbols)
@@ -95,15 +98,17 @@ def plan_panel(feeds: DataFrame, universe: DataFrame, start=DEFAULT_START, end_d
     plan = PanelPlan(panel=None, requested=requested, start=start_ts, end_date=end_day,
                      max_symbols=max_symbols)
     merged = merge_on_grid(kept, hourly, start_ts, plan.grid_end, _VALUES, partitions)
-    plan.panel = finish_panel(merged, fill_funding=fill_funding, keep_paid_funding=keep_paid_funding)
+    plan.panel = finish_panel(merged, fill_funding=fill_funding, keep_paid_funding=keep_paid_funding,
+                              keep_quote_volume=keep_quote_volume)
     return plan
 
 
-def finish_panel(merged: DataFrame, fill_funding: bool = True, keep_paid_funding: bool = False) -> DataFrame:
+def finish_panel(merged: DataFrame, fill_funding: bool = True, keep_paid_funding: bool = False,
+                 keep_quote_volume: bool = False) -> DataFrame:
     """Derive the published columns from grid-aligned feed values."""
     funding = forward_fill("funding_rate") if fill_funding else F.col("funding_rate")
     filled = merged.select(
-        "symbol", "timestamp", "open", "high", "low", "close", "volume", "has_candle",
+        "symbol", "timestamp", "open", "high", "low", "close", "volume", "quote_volume", "has_candle",
         F.col("funding_rate").alias("paid_funding_rate"),
         funding.alias("funding_rate"),
         forward_fill("mark_price").alias("mark_price"),
@@ -120,6 +125,8 @@ def finish_panel(merged: DataFrame, fill_funding: bool = True, keep_paid_funding
     columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in PANEL_SCHEMA.fields]
     if keep_paid_funding:
         columns.append(F.col("paid_funding_rate"))
+    if keep_quote_volume:
+        columns.append(F.col("quote_volume"))
     return derived.select(*columns)
 
 

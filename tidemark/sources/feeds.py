@@ -167,13 +167,13 @@ def _feed_rows(prepared: DataFrame) -> DataFrame:
     picked = split.select(
         "symbol", "path", "feed", "line_no", "quarantine_file", "rejected",
         F.when(positional, F.get(cells, 0)).otherwise(_field(cells, F.col("pos_time"))).alias("time_text"),
-        *[F.when(candle, F.get(cells, i)).alias(f"c{i}") for i in range(1, 6)],
+        *[F.when(candle, F.get(cells, i)).alias(f"c{i}") for i in (1, 2, 3, 4, 5, 7)],
         F.when(feed == MARK, F.get(cells, 4)).otherwise(_field(cells, F.col("pos_value"))).alias("value_text"))
     typed = picked.select(
         "symbol", "path", "feed", "line_no", "quarantine_file", "rejected",
         F.when(feed == OPEN_INTEREST, parse_utc_seconds(F.col("time_text"), checked=True)).alias("time_value"),
         F.when(feed != OPEN_INTEREST, integer_cell(F.col("time_text"))).alias("epoch_ms"),
-        *[decimal_cell(F.col(f"c{i}")).alias(f"c{i}") for i in range(1, 6)],
+        *[decimal_cell(F.col(f"c{i}")).alias(f"c{i}") for i in (1, 2, 3, 4, 5, 7)],
         decimal_cell(F.col("value_text")).alias("value"))
     timestamp = F.when(feed == OPEN_INTEREST, floor_to_hour(F.col("time_value"))) \
         .when(feed.isin(CANDLE, MARK, FUNDING), epoch_ms_to_hour(F.col("epoch_ms")))
@@ -184,7 +184,7 @@ def _feed_rows(prepared: DataFrame) -> DataFrame:
         "line_no",
         F.when(F.col("quarantine_file").isNull(), timestamp).alias("timestamp"),
         F.col("c1").alias("open"), F.col("c2").alias("high"), F.col("c3").alias("low"),
-        F.col("c4").alias("close"), F.col("c5").alias("volume"),
+        F.col("c4").alias("close"), F.col("c5").alias("volume"), F.col("c7").alias("quote_volume"),
         F.when(feed == FUNDING, F.col("value")).alias("funding_rate"),
         F.when(feed == MARK, F.col("value")).alias("mark_price"),
         F.when(feed == OPEN_INTEREST, F.col("value")).alias("open_interest"),
@@ -220,7 +220,7 @@ def reduce_feed_rows(rows: DataFrame) -> DataFrame:
         return F.max_by(value, F.when(F.col("feed") == feed_name, order))
 
     return rows.groupBy("symbol", "timestamp", "quarantine_file").agg(
-        latest(F.struct("open", "high", "low", "close", "volume"), CANDLE).alias("candle"),
+        latest(F.struct("open", "high", "low", "close", "volume", "quote_volume"), CANDLE).alias("candle"),
         latest(F.col("funding_rate"), FUNDING).alias("funding_rate"),
         latest(F.col("mark_price"), MARK).alias("mark_price"),
         latest(F.col("open_interest"), OPEN_INTEREST).alias("open_interest"),
