@@ -41,7 +41,8 @@ def _inflater():
                     data = archive.read(members[0])
             except Exception as exc:  # any unreadable archive becomes an error row
                 return None, f"unreadable archive: {type(exc).__name__}: {exc}"
-            return data.decode("utf-8", errors="replace"), None
+            # CRLF becomes LF here (C-speed), so lines split on a literal LF later.
+            return data.decode("utf-8", errors="replace").replace("\r\n", "\n"), None
 
         for batch in batches:
             texts, errors = [], []
@@ -68,14 +69,16 @@ def path_symbol(path: F.Column) -> F.Column:
 
 
 def text_lines(text: F.Column) -> F.Column:
-    """Split text into lines at LF or CRLF.
+    """Split text (with CRLF already turned into LF) into lines at LF.
 
     The terminators are removed, an empty remainder after the last terminator
-    is not a line, and empty text has no lines.
+    is not a line, and empty text has no lines.  A one-character literal
+    pattern takes Spark's fast split path; no regular expression runs per file.
     """
-    body = F.regexp_replace(text, r"\r?\n\z", "")
-    return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(body, r"\r?\n", -1))
+    parts = F.split(text, "\n", -1)
+    return (F.when(text == F.lit(""), F.array().cast("array<string>"))
+            .when(text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1))
+            .otherwise(parts))
 
 
 def spread_for_decompression(files: DataFrame) -> DataFrame:
