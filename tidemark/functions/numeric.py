@@ -40,11 +40,17 @@ def is_decimal_text(cell: Column) -> Column:
 def decimal_cell(cell: Column) -> Column:
     """The text as a double, or NULL when it is not a finite decimal number.
 
-    Restricted to digits, signs, a point and an exponent mark, Spark's cast
-    accepts exactly the decimal grammar (no NaN, Infinity, hex or spaces), so no
-    regular expression is needed on this per-line path.
+    Spark's cast also accepts NaN, Infinity, padding spaces, type suffixes
+    (``1.5d``) and hex floats.  Requiring the first character to be a digit,
+    sign or point, the last a digit or point, and no ``x`` rules all of those
+    out, which leaves exactly the decimal grammar; the check uses cheap
+    substring tests rather than a regular expression on this per-line path.
     """
-    value = F.when(_only(cell, "0123456789+-.eE"), cell.try_cast("double"))
+    first = F.substring(cell, 1, 1)
+    last = F.substring(cell, -1, 1)
+    plain = (first.isin(*"0123456789+-.") & last.isin(*"0123456789.")
+             & ~cell.contains("x") & ~cell.contains("X"))
+    value = F.when(plain, cell.try_cast("double"))
     return F.nullif(F.nullif(value, F.lit(_INF)), F.lit(-_INF))
 
 
