@@ -89,3 +89,12 @@ def test_ohlc_flag(spark):
     rows = [(1.0, 1.5, 0.5, 2.0, 1.0), (1.0, 2.0, 0.5, 1.5, -1.0), (None, None, None, None, None)]
     df = spark.createDataFrame(rows, "open double, high double, low double, close double, volume double")
     assert [r[0] for r in df.select(ohlc_quality()).collect()] == ["ohlc_violation", "ohlc_violation", "ok"]
+
+
+def test_mark_basis(spark):
+    from tidemark.plans.factors import mark_basis
+
+    rows = [(110.0, 100.0), (100.0, 0.0), (None, 100.0), (99.0, None)]
+    df = spark.createDataFrame(rows, "close double, mark_price double")
+    got = [r[0] for r in df.select(mark_basis()).collect()]
+    assert got[0] == pytest.approx(0.1) and got[1:] == [None, None, None]

@@ -36,6 +36,18 @@ def vwap_deviation(notional: str = "dollar_volume", volume: str = "volume") -> C
     return safe_ratio(F.col("close"), vwap) - F.lit(1.0)
 
 
+def mark_basis() -> Column:
+    """``close / mark_price - 1``: the trade price's premium over the mark price;
+    NULL on a NULL operand or a zero mark."""
+    return safe_ratio(F.col("close"), F.col("mark_price")) - F.lit(1.0)
+
+
+def mark_basis_factor(panel: DataFrame) -> DataFrame:
+    """``symbol, timestamp, basis`` for every panel row (the mark price is the
+    carried-forward one, so a stale mark shows up as basis)."""
+    return panel.select("symbol", "timestamp", mark_basis().alias("basis"))
+
+
 def momentum_funding_factors(panel: DataFrame, start=None, end=None, periods: int = 24,
                              funding_rows: int = 3) -> DataFrame:
     """Active rows with ``mom_24h`` and ``avg_funding_8h`` (a 3-row mean)."""

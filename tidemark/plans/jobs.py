@@ -259,6 +259,11 @@ def vwap_deviation_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.vwap_deviation_factor(_panel(spark, data_dir))
 
 
+def mark_basis_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium of the hourly close over the mark price for every panel row."""
+    return factors.mark_basis_factor(_panel(spark, data_dir))
+
+
 def factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, mean, deviation, extremes and quartiles of the VWAP deviation."""
     from tidemark.operators.aggregates import describe_column
