@@ -98,3 +98,20 @@ def test_mark_basis(spark):
     df = spark.createDataFrame(rows, "close double, mark_price double")
     got = [r[0] for r in df.select(mark_basis()).collect()]
     assert got[0] == pytest.approx(0.1) and got[1:] == [None, None, None]
+
+
+def test_open_interest_change_factor(spark):
+    from tidemark.plans.factors import open_interest_change_factor
+
+    t0 = dt.datetime(2022, 1, 1, tzinfo=UTC)
+    rows = []
+    for sym, base, growth, active in (("A", 100.0, 0.01, True), ("B", 50.0, 0.02, True), ("C", 10.0, 0.0, False)):
+        for h in range(30):
+            rows.append((sym, t0 + dt.timedelta(hours=h), base * (1 + growth) ** h, active))
+    df = spark.createDataFrame(rows, "symbol string, timestamp timestamp, open_interest double, is_active boolean")
+    out = {(r.symbol, r.timestamp.hour + 24 * (r.timestamp.day - 1)): r
+           for r in open_interest_change_factor(df, periods=24).collect()}
+    assert {s for s, _ in out} == {"A", "B"}
+    assert out[("A", 23)].oi_chg_24h is None and out[("A", 23)].oi_rank is None
+    assert out[("A", 24)].oi_chg_24h == pytest.approx(1.01 ** 24 - 1)
+    assert (out[("A", 24)].oi_rank, out[("B", 24)].oi_rank) == (0.5, 1.0)

@@ -48,6 +48,22 @@ def mark_basis_factor(panel: DataFrame) -> DataFrame:
     return panel.select("symbol", "timestamp", mark_basis().alias("basis"))
 
 
+def open_interest_change(periods: int = 24) -> Column:
+    """``open_interest / open_interest n rows earlier - 1`` per symbol (USD
+    notional, carried forward); NULL on a missing value or a zero base."""
+    return trailing_return("open_interest", periods)
+
+
+def open_interest_change_factor(panel: DataFrame, periods: int = 24) -> DataFrame:
+    """``symbol, timestamp, oi_chg_24h, oi_rank`` over active rows: the change of
+    open interest and its cross-sectional rank at each hour (ties averaged,
+    NULL unranked, divided by the active rows of the hour)."""
+    changes = panel.select("symbol", "timestamp", "is_active",
+                           open_interest_change(periods).alias("oi_chg_24h")).where(F.col("is_active"))
+    return changes.select("symbol", "timestamp", "oi_chg_24h",
+                          average_rank_fraction("oi_chg_24h").alias("oi_rank"))
+
+
 def momentum_funding_factors(panel: DataFrame, start=None, end=None, periods: int = 24,
                              funding_rows: int = 3) -> DataFrame:
     """Active rows with ``mom_24h`` and ``avg_funding_8h`` (a 3-row mean)."""

@@ -264,6 +264,11 @@ def mark_basis_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.mark_basis_factor(_panel(spark, data_dir))
 
 
+def open_interest_change_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """24-hour change of USD open interest on active rows, ranked across symbols."""
+    return factors.open_interest_change_factor(_panel(spark, data_dir))
+
+
 def factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, mean, deviation, extremes and quartiles of the VWAP deviation."""
     from tidemark.operators.aggregates import describe_column
