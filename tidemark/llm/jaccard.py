@@ -228,6 +228,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each component: the one with the smallest ``doc_id``.
+
+    Of rows that repeat a ``doc_id``, one stays.  Rows without ``doc_id`` all stay.
+    """
+    components = materialize(near_duplicates(docs).where("doc_id is not null"), "components")
+    copies = components.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = materialize(components.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    single = docs.join(materialize(copies.union(repeated), "copies"), "doc_id", "left_anti")
+    first = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return single.unionByName(first).select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

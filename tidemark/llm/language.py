@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tidemark.llm.textbytes import text_slices, utf8
 from tidemark.sources.tables import read_table
@@ -152,7 +153,7 @@ def fit_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS,
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` of every row of ``docs (doc_id, text, ...)``.
+    """``docs (text, ...)`` with the columns ``lang_pred`` and ``score``, replacing any of those names.
 
     A text that is null or has no letter gets ``und`` with score 0.  Repeated rows get
     equal results.
@@ -160,15 +161,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             langs, scores = model.predict(trigram_shares(part.column("text")))
-            known = np.array(part.column("has_letter").to_pylist(), bool)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.where(known, langs, UNDETERMINED), pa.string()),
-                 pa.array(np.where(known, scores, 0.0))], names=["doc_id", "lang_pred", "score"])
+            known = np.array(part.column("__letters").to_pylist(), bool)
+            found = [pa.array(np.where(known, langs, UNDETERMINED), pa.string()), pa.array(np.where(known, scores, 0.0))]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *found], names=[*part.schema.names[:-1], "lang_pred", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select("doc_id", "text", has_letter.alias("has_letter")).mapInArrow(
-        predict, f"doc_id {kind}, lang_pred string, score double")
+    rows = docs.drop("lang_pred", "score")
+    schema = StructType([*rows.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return rows.withColumn("__letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).mapInArrow(predict, schema)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -176,13 +175,18 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def identify_documents(docs: DataFrame) -> DataFrame:
-    """Train on the labelled documents that are not held out, then identify all of them."""
-    model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
-    return identify(docs, model).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+def fit_held_out(docs: DataFrame) -> LanguageModel:
+    """Train on the labelled documents that are not held out."""
+    return fit_languages(docs.where(~held_out(F.col("doc_id"))))
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """``docs (doc_id, text, lang, ...)`` without the rows whose language can't be determined."""
+    return identify(docs, fit_held_out(docs)).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document."""
-    return identify_documents(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    return identify(docs.select("doc_id", "text"), fit_held_out(docs)).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
