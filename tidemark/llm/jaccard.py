@@ -11,7 +11,9 @@ threshold.  The join never compares all pairs:
    of copies in a number of comparisons that grows with the group, not its square.
 4. Members that are still apart meet in tiles: sets of one size band and the next, with
    bitmap signatures.  Differing bits bound the common runs from above, and pairs that
-   may reach the threshold are settled by intersecting their sorted hash arrays.
+   may reach the threshold are settled by intersecting their sorted hash arrays.  At
+   first each member tries only its most promising partner, which joins most of them;
+   then all pairs that may link and are still apart are settled.
 
 Links make components; a component is named by its smallest ``doc_id``.
 """
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +38,7 @@ WORDS = 5
 PERCENT = 75
 KEYS, HASHES_PER_KEY = 40, 3
 TILE_ROWS = 4096
-_LEAST_BITS, _MOST_BITS = 64, 1 << 14
+_LEAST_BITS, _MOST_BITS = 256, 1 << 16
 _FACTORS = np.random.default_rng(5).integers(0, 2**31, KEYS * HASHES_PER_KEY, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SALTS = mix(np.arange(1, KEYS + 1, dtype=np.uint64))
 
@@ -53,12 +56,12 @@ def group_keys(runs: np.ndarray) -> np.ndarray:
 
 
 def signature(runs: np.ndarray) -> bytes:
-    """A bitmap with one to two bits per run, in which each run flips one bit.
+    """A bitmap with four to eight bits per run, in which each run flips one bit.
 
     Two bitmaps of equal length differ in at most as many bits as their sets differ
     in runs.
     """
-    bits = min(_MOST_BITS, max(_LEAST_BITS, 1 << int(len(runs)).bit_length()))
+    bits = min(_MOST_BITS, max(_LEAST_BITS, 4 << int(len(runs)).bit_length()))
     flips = np.bincount((runs & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((flips & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -86,7 +89,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = list(shingle_sets(part.column("text"), WORDS))
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array([x.tobytes() for x in sets], pa.binary()),
-             pa.array([signature(x) for x in sets], pa.binary())], names=["doc_id", "runs", "bitmap"])
+             pa.array([signature(x) for x in sets], pa.binary()),
+             pa.array([group_keys(x).tobytes() for x in sets], pa.binary())], names=["doc_id", "runs", "bitmap", "keys"])
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,15 +118,18 @@ def _folded(bitmaps: np.ndarray) -> np.ndarray:
     return bitmaps[:, :half] ^ bitmaps[:, half:]
 
 
-def candidate_pairs(ids: np.ndarray, sizes: np.ndarray, components: np.ndarray, bitmaps: list[bytes],
-                    roving: np.ndarray, here: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def candidate_pairs(key: int, ids: np.ndarray, sizes: np.ndarray, components: np.ndarray, bitmaps: list[bytes],
+                    keys: list[bytes], roving: np.ndarray, here: np.ndarray, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a tile that may link and lie in different components.
 
-    At least one of a pair is ``roving``, a row that visits all tiles of its key; two
-    roving rows are compared in the tile where the first is ``here``.
+    A pair belongs to the first key that its rows share, so that it is found once.  At
+    least one of a pair is ``roving``, a row that visits all tiles of its key; two
+    roving rows are compared in the tile where the first is ``here``.  With ``nearest``,
+    only each roving row's most promising pair is returned.
     """
     lengths = np.array([len(x) for x in bitmaps])
-    found: list[tuple[np.ndarray, np.ndarray]] = []
+    filed = np.frombuffer(b"".join(keys), np.int64).reshape(len(keys), -1)
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for length in np.unique(lengths):
         band = np.flatnonzero(lengths == length)
         own = np.frombuffer(b"".join(bitmaps[i] for i in band), np.uint64).reshape(len(band), -1)
@@ -139,14 +146,26 @@ def candidate_pairs(ids: np.ndarray, sizes: np.ndarray, components: np.ndarray,
             if len(rows):
                 differ = np.bitwise_count(own[i + 1:][rows] ^ own[i]).sum(axis=1, dtype=np.int64)
                 total = sizes[rest[rows]] + sizes[a]
-                rows = rows[100 * (total - differ) >= PERCENT * (total + differ)]
-                found.append((np.full(len(rows), ids[a]), ids[rest[rows]]))
+                may = 100 * (total - differ) >= PERCENT * (total + differ)
+                shared = filed[rest[rows]] == filed[a]
+                may &= filed[a][shared.argmax(axis=1)] == key
+                found.append((np.full(may.sum(), a), rest[rows[may]], (differ / total)[may]))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
-
-
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    a, b, distance = map(np.concatenate, zip(*found, strict=True))
+    if nearest:
+        order = np.argsort(distance, kind="stable")
+        a, b = a[order], b[order]
+        one, other = np.concatenate([a, b]), np.concatenate([b, a])
+        place = np.concatenate([np.arange(len(a))] * 2)
+        order = np.lexsort((place, one))
+        first = order[np.concatenate([[True], one[order][1:] != one[order][:-1]])[:len(order)]]
+        first = first[roving[one[first]]]
+        a, b = one[first], other[first]
+    return ids[a], ids[b]
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of each tile; rows come sorted by key and tile."""
     waiting: list[pa.RecordBatch] = []
 
@@ -155,9 +174,12 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.flatnonzero((key[1:] != key[:-1]) | (tile[1:] != tile[:-1])) + 1
         ids, sizes, components, roving, here = (
             rows.column(x).to_numpy() for x in ("doc_id", "n_shingles", "component", "roving", "here"))
-        bitmaps = rows.column("bitmap").to_pylist()
+        bitmaps, keys = rows.column("bitmap").to_pylist(), rows.column("keys").to_pylist()
         for a, b in zip([0, *edges], [*edges, len(key)], strict=True):
-            x, y = candidate_pairs(ids[a:b], sizes[a:b], components[a:b], bitmaps[a:b], roving[a:b], here[a:b])
+            if b - a < 2:
+                continue
+            x, y = candidate_pairs(key[a], ids[a:b], sizes[a:b], components[a:b], bitmaps[a:b], keys[a:b],
+                                   roving[a:b], here[a:b], nearest)
             if len(x):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))],
                                                  names=["a", "b"])
@@ -176,6 +198,28 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compare(pa.Table.from_batches(waiting))
 
 
+def _apart(members: DataFrame, components: DataFrame, sets: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs ``(a, b)`` that share a key and may link, but lie in different components.
+
+    Of each key, the members in the component of the smallest are dealt over tiles, and
+    the others rove: they visit each tile.
+    """
+    named = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    apart = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.min_by("component", "doc_id").alias("home")).where("low < high"))
+    tiles = F.ceil(F.col("members") / TILE_ROWS).cast("int")
+    placed = (named.join(apart, "key").withColumn("roving", F.col("component") != F.col("home"))
+              .withColumn("own", F.pmod(F.hash("doc_id"), tiles))
+              .withColumn("tile", F.explode(F.when(F.col("roving"), F.sequence(F.lit(0), tiles - 1))
+                                            .otherwise(F.array("own"))))
+              .select("key", "tile", "doc_id", "n_shingles", "component", "roving",
+                      (F.col("own") == F.col("tile")).alias("here")))
+    return (placed.join(sets.select("doc_id", "bitmap", "keys"), "doc_id").repartition("key", "tile")
+            .sortWithinPartitions("key", "tile", "doc_id")
+            .mapInArrow(partial(_tiles, nearest=nearest), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``docs (doc_id long, text, ...)``.
 
@@ -198,28 +242,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = materialize(members.join(groups, "key"), "members")
     grouped = members.select("doc_id").distinct()
     sets = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(grouped, "doc_id", "left_semi")
-                       .mapInArrow(_sets, "doc_id long, runs binary, bitmap binary"), "runs")
+                       .mapInArrow(_sets, "doc_id long, runs binary, bitmap binary, keys binary"), "runs")
 
     stars = members.where("doc_id <> smallest").select(F.col("doc_id").alias("a"), F.col("smallest").alias("b"))
     links = materialize(_links(stars.distinct(), sets), "links")
-    so_far = connected_components(links)
-
-    named = members.join(so_far.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    apart = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                      F.min_by("component", "doc_id").alias("home")).where("low < high"))
-    tiles = F.ceil(F.col("members") / TILE_ROWS).cast("int")
-    own = F.pmod(F.hash("doc_id"), tiles)
-    placed = (named.join(apart, "key").withColumn("roving", F.col("component") != F.col("home"))
-              .withColumn("own", own)
-              .withColumn("tile", F.explode(F.when(F.col("roving"), F.sequence(F.lit(0), tiles - 1))
-                                            .otherwise(F.array("own"))))
-              .select("key", "tile", "doc_id", "n_shingles", "component", "roving",
-                      (F.col("own") == F.col("tile")).alias("here")))
-    pairs = (placed.join(sets.select("doc_id", "bitmap"), "doc_id").repartition("key", "tile")
-             .sortWithinPartitions("key", "tile", "doc_id").mapInArrow(_tiles, "a long, b long"))
-    more = _links(materialize(pairs.distinct(), "pairs"), sets)
-    components = connected_components(links.union(more))
+    for nearest in (True, False):
+        pairs = materialize(_apart(members, connected_components(links), sets, nearest).distinct(), "pairs")
+        links = links.union(materialize(_links(pairs, sets), "links"))
+    components = connected_components(links)
 
     named_classes = (classes.select("digest", "doc_id").join(
         components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
