@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,11 +33,14 @@ from tidemark.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
 SEGMENT_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+#: A worker remembers so many words, and so many word parts, at about 200 bytes each.
+CACHED_WORDS, CACHED_PARTS = 500_000, 1_500_000
 _BLOCK_BITS = 512
 
-#: Latin letters without decomposition, then ASCII marks other than apostrophes.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\\[-`{-~]*)")
+#: Words of Latin letters, digits and ASCII marks other than apostrophes, and the parts
+#: into which the tokenizer splits them.
+_PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:-@\[-`{-~]+")
+_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
 #: Byte-level vocabularies write these bytes as characters from U+0100 on.
 _SHIFTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(_SHIFTED)}
@@ -56,16 +60,20 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
+        self._parts: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        ids = self._parts.get(part)
+        if ids is None:
+            letters = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = self._parts[part] = array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
+        return ids
 
     def _ids(self, word: bytes) -> bytes:
         text = word.decode()
-        plain = _PLAIN_WORD.fullmatch(text)
-        if plain and "<|" not in text:
-            ids = [token.id for part in plain.groups() if part for token in self._model.tokenize(
-                part.lower().encode().decode("latin-1").translate(_BYTE_LETTERS))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        if _PLAIN_WORD.fullmatch(text) and "<|" not in text:
+            return b"".join(map(self._part, _PARTS.findall(text.lower())))
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
@@ -76,6 +84,8 @@ class WordEncoder:
         ids = b"".join(map(known.__getitem__, words))
         if len(known) > CACHED_WORDS:
             known.clear()
+        if len(self._parts) > CACHED_PARTS:
+            self._parts.clear()
         return ids
 
 
