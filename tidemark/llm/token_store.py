@@ -34,7 +34,7 @@ from tidemark.sources.tables import read_table
 END_OF_DOCUMENT = 2
 SEGMENT_TOKENS = 1 << 20
 #: A worker remembers so many words, and so many word parts, at about 200 bytes each.
-CACHED_WORDS, CACHED_PARTS = 500_000, 1_500_000
+CACHED_WORDS, CACHED_PARTS = 500_000, 1_000_000
 _BLOCK_BITS = 512
 
 #: Words of Latin letters, digits and ASCII marks other than apostrophes, and the parts
