@@ -62,6 +62,27 @@ def full_window_mean(column: str, rows: int, key: str = "symbol", order: str = "
     return F.when(F.count(column).over(frame) == rows, F.avg(column).over(frame))
 
 
+def with_window_sums(rows: DataFrame, column: str, sizes: dict[str, int], key: str = "symbol",
+                     order: str = "timestamp") -> DataFrame:
+    """Add, for each ``name: n``, the exact sum of the ``n`` rows ending here.
+
+    The sum is NULL unless all ``n`` rows exist and are non-NULL.  Values count to 12
+    decimals and are added as decimals, so equal values give equal sums in any order.
+    A window's sum is the difference of two running sums, whatever its length.
+    """
+    value = F.col(column).try_cast("decimal(26,12)")
+    so_far = rows.withColumns({"_sum": F.coalesce(F.sum(value).over(running(key, order)), F.lit(0).cast("decimal(36,12)")),
+                               "_count": F.count(value).over(running(key, order))})
+
+    def window_sum(n: int) -> Column:
+        def before(name: str) -> Column:
+            return F.coalesce(F.lag(name, n).over(by_symbol(key, order)), F.lit(0))
+        return F.when(F.col("_count") - before("_count") == n,
+                      (F.col("_sum") - before("_sum")).cast("decimal(32,12)"))
+
+    return so_far.withColumns({name: window_sum(n) for name, n in sizes.items()}).drop("_sum", "_count")
+
+
 def zero_filled_mean(column: str, rows: int, key: str = "symbol", order: str = "timestamp") -> Column:
     """Mean of the ``rows`` rows ending here with NULL counted as 0; NULL until
     the window is full."""

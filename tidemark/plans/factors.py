@@ -31,9 +31,11 @@ def vwap_deviation(notional: str = "dollar_volume", volume: str = "volume") -> C
 
     With the panel's ``dollar_volume = close * volume`` this is zero up to
     rounding; pass a traded quote volume as ``notional`` for a real VWAP.
+    Deviations below 1e-12 are rounding noise and count as 0, so they rank as ties.
     """
     vwap = safe_ratio(F.col(notional), F.col(volume))
-    return safe_ratio(F.col("close"), vwap) - F.lit(1.0)
+    deviation = safe_ratio(F.col("close"), vwap) - F.lit(1.0)
+    return F.when(F.abs(deviation) < 1e-12, F.lit(0.0)).otherwise(deviation)
 
 
 def mark_basis() -> Column:

@@ -20,11 +20,12 @@ from tidemark.plans.build import build_panel, ingest_feeds
 from tidemark.plans.panel import plan_panel
 from tidemark.plans.symbols import build_symbol_dimension
 from tidemark.schemas import DIMENSION_SCHEMA, PANEL_SCHEMA
-from tidemark.session import UTC, scratch_root, use_utc
+from tidemark.session import UTC, materialize, scratch_root, use_utc
 from tidemark.sources import feeds as feed_parts
 from tidemark.sources import store
-from tidemark.sources.archives import archive_lines, scan_archive_files
+from tidemark.sources.archives import archive_lines, path_symbol, scan_archive_files
 from tidemark.sources.coverage import plan_archives
+from tidemark.sources.feeds import CANDLE, FUNDING, MARK, OPEN_INTEREST
 from tidemark.sources.specs import flatten_contract_specs
 from tidemark.sources.tables import read_archives, read_exchange_info, read_universe_lines
 from tidemark.sources.universe import read_universe
@@ -43,13 +44,21 @@ def _feeds(spark: SparkSession, data_dir: str, feeds=None) -> DataFrame:
     return ingest_feeds(read_archives(spark, data_dir), feeds)
 
 
-def _plan(spark: SparkSession, data_dir: str, **options):
+def _plan(spark: SparkSession, data_dir: str, *feeds: str, **options):
+    """The panel of the requested symbols from candles and the named other feeds.
+
+    Archives of other feeds and symbols are left out before decompression; panel
+    columns of feeds that are not named are NULL.
+    """
     use_utc(spark)
-    return plan_panel(_feeds(spark, data_dir), _universe(spark, data_dir), **options)
+    universe = _universe(spark, data_dir)
+    archives = read_archives(spark, data_dir).join(
+        universe.select("symbol"), path_symbol(F.col("path")) == F.col("symbol"), "left_semi")
+    return plan_panel(ingest_feeds(archives, [CANDLE, *feeds]), universe, **options)
 
 
-def _panel(spark: SparkSession, data_dir: str, fill_funding: bool = True) -> DataFrame:
-    return _plan(spark, data_dir, fill_funding=fill_funding).panel
+def _panel(spark: SparkSession, data_dir: str, *feeds: str, fill_funding: bool = True) -> DataFrame:
+    return _plan(spark, data_dir, *feeds, fill_funding=fill_funding).panel
 
 
 def _build(spark: SparkSession, data_dir: str, with_dimension: bool = True):
@@ -95,8 +104,8 @@ def open_interest_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_error_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archives rejected while reading; the build continues without them."""
-    return feed_parts.quarantine(_feeds(spark, data_dir))
+    """Write the quarantine table of archives rejected while reading, and return it."""
+    return materialize(feed_parts.quarantine(_feeds(spark, data_dir)), "quarantine")
 
 
 def universe_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +193,7 @@ def dimension_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_time_funding_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funding columns in sparse form: a rate only in the hour of a payment."""
-    panel = _panel(spark, data_dir, fill_funding=False)
+    panel = _panel(spark, data_dir, FUNDING, fill_funding=False)
     return panel.select("symbol", "timestamp", "funding_rate", "next_funding_rate")
 
 
@@ -205,7 +214,7 @@ def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol key, step, sign and quality checks of the panel."""
-    return quality.audit_integrity(_panel(spark, data_dir))
+    return quality.audit_integrity(_panel(spark, data_dir, OPEN_INTEREST))
 
 
 def ohlc_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,19 +229,19 @@ def empty_symbol_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order- and layout-independent content hash of the panel."""
-    return reports.fingerprint(_panel(spark, data_dir))
+    return reports.fingerprint(_panel(spark, data_dir, FUNDING, MARK, OPEN_INTEREST))
 
 
 def symbol_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One data-quality row per requested symbol."""
-    plan = _plan(spark, data_dir)
+    plan = _plan(spark, data_dir, MARK)
     dimension = _dimension(spark, data_dir, plan)
     return reports.quality_scorecard(dimension, plan.panel, quality.find_gaps(plan.panel, longer_than=4))
 
 
 def listing_screened_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows of symbols listed before 2022-06-01."""
-    plan = _plan(spark, data_dir)
+    plan = _plan(spark, data_dir, FUNDING, MARK, OPEN_INTEREST)
     return reports.screen_universe(plan.panel, _dimension(spark, data_dir, plan), LISTING_CUTOFF)
 
 
@@ -251,7 +260,7 @@ def funding_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum_funding_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """24-hour momentum and 3-row smoothed funding on active rows."""
-    return factors.momentum_funding_factors(_panel(spark, data_dir))
+    return factors.momentum_funding_factors(_panel(spark, data_dir, FUNDING))
 
 
 def vwap_deviation_factor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,12 +270,12 @@ def vwap_deviation_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_basis_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium of the hourly close over the mark price for every panel row."""
-    return factors.mark_basis_factor(_panel(spark, data_dir))
+    return factors.mark_basis_factor(_panel(spark, data_dir, MARK))
 
 
 def open_interest_change_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """24-hour change of USD open interest on active rows, ranked across symbols."""
-    return factors.open_interest_change_factor(_panel(spark, data_dir))
+    return factors.open_interest_change_factor(_panel(spark, data_dir, OPEN_INTEREST))
 
 
 def factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +286,7 @@ def factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_rank_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-sectional ranks of momentum, smoothed funding and VWAP deviation."""
-    return factors.factor_ranks(_panel(spark, data_dir))
+    return factors.factor_ranks(_panel(spark, data_dir, FUNDING))
 
 
 def custom_factor_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,24 +308,26 @@ def custom_factor_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_short_funding_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly net returns and equity of the funding-quantile long-short strategy."""
-    return strategy.long_short_returns(_panel(spark, data_dir))
+    return strategy.long_short_returns(_panel(spark, data_dir, FUNDING))
 
 
 def momentum_long_short_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-short backtest with 24-hour momentum as the signal."""
-    panel = strategy.with_momentum_signal(_panel(spark, data_dir))
+    panel = strategy.with_momentum_signal(_panel(spark, data_dir, FUNDING))
     return strategy.long_short_returns(panel, signal="mom_24h")
 
 
 def active_payment_funding_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-short on active rows only, charging funding only in payment hours."""
-    panel = _plan(spark, data_dir, keep_paid_funding=True).panel.where(F.col("is_active"))
+    panel = _plan(spark, data_dir, FUNDING, keep_paid_funding=True).panel.where(F.col("is_active"))
     return strategy.long_short_returns(panel, funding="paid_funding_rate", funding_null_as_zero=True)
 
 
 def listing_screened_long_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-short on symbols listed before 2022-06-01 only."""
-    return strategy.long_short_returns(listing_screened_panel(spark, data_dir))
+    plan = _plan(spark, data_dir, FUNDING)
+    screened = reports.screen_universe(plan.panel, _dimension(spark, data_dir, plan), LISTING_CUTOFF)
+    return strategy.long_short_returns(screened)
 
 
 def long_short_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,3 +373,30 @@ def walk_forward_crossover_sharpe(spark: SparkSession, data_dir: str) -> DataFra
     portfolio = strategy.portfolio_equity(strategy.sma_crossover(panel))
     return strategy.fold_sharpe(portfolio, folds, "port_ret")
 
+
+# Condensed views -------------------------------------------------------------
+
+def panel_coverage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day, the hours with a candle, a mark price and an open-interest value of their own."""
+    use_utc(spark)
+    universe = _universe(spark, data_dir)
+    feeds = ingest_feeds(read_archives(spark, data_dir), [CANDLE, MARK, OPEN_INTEREST])
+    return reports.coverage_matrix(plan_panel(feeds, universe).panel, feeds)
+
+
+def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars of the hourly panel, with the funding paid on each day."""
+    plan = _plan(spark, data_dir, FUNDING, MARK, OPEN_INTEREST, keep_paid_funding=True)
+    return reports.daily_bars(plan.panel)
+
+
+def liquid_universe_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's 100 most traded symbols of the month before."""
+    return reports.liquid_universe(_panel(spark, data_dir), size=100)
+
+
+def funding_carry_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long the lowest and short the highest mean of the last three funding payments."""
+    panel = strategy.with_funding_carry(_plan(spark, data_dir, FUNDING, keep_paid_funding=True).panel)
+    return strategy.long_short_returns(panel.where(F.col("is_active")), signal="carry", funding="paid_funding_rate",
+                                       funding_null_as_zero=True)

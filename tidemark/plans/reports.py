@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.functions.hashing import row_digest
+from tidemark.functions.numeric import safe_ratio
 from tidemark.operators.quality import OHLC_VIOLATION
 from tidemark.schemas import PANEL_COLUMNS
 from tidemark.session import utc_datetime
+from tidemark.sources.feeds import hourly_feeds
 
 
 def fingerprint(panel: DataFrame, columns=PANEL_COLUMNS) -> DataFrame:
@@ -141,3 +143,45 @@ SELECT file_id, path, feed, symbol, period, period_end, modified_at,
 FROM ends
 WHERE period_end IS NOT NULL AND (epoch_us(modified_at) - epoch_us(period_end)) / 3600000000.0 > 24
 """
+
+
+def coverage_matrix(panel: DataFrame, feeds: DataFrame) -> DataFrame:
+    """``symbol, day, candle_hours, mark_price_hours, open_interest_hours`` of every panel day.
+
+    ``feeds`` is the hourly feed table; values carried forward in the panel don't count.
+    """
+    own = hourly_feeds(feeds).select("symbol", "timestamp", "has_candle", F.col("mark_price").alias("mark"),
+                                     F.col("open_interest").alias("interest"))
+    hours = panel.select("symbol", "timestamp").join(own, ["symbol", "timestamp"], "left")
+    return hours.groupBy("symbol", F.to_date("timestamp").alias("day")).agg(
+        F.count_if(F.col("has_candle")).alias("candle_hours"),
+        F.count("mark").alias("mark_price_hours"), F.count("interest").alias("open_interest_hours"))
+
+
+def daily_bars(panel: DataFrame) -> DataFrame:
+    """Daily open, high, low, close, sums, funding paid and last mark price and open interest.
+
+    ``panel`` needs ``paid_funding_rate``, the rate in payment hours only.  Null values
+    are skipped; a day without any value is null.  ``ret_1d`` compares with the
+    previous day's close.
+    """
+    time = F.col("timestamp")
+    days = panel.groupBy("symbol", F.to_date("timestamp").alias("day")).agg(
+        F.min_by("open", F.when(F.col("open").isNotNull(), time)).alias("open"),
+        F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), time)).alias("close"),
+        F.sum("volume").alias("volume"), F.sum("dollar_volume").alias("dollar_volume"),
+        F.sum("paid_funding_rate").alias("funding_paid"),
+        F.max_by("mark_price", time).alias("mark_price"), F.max_by("open_interest", time).alias("open_interest"),
+        F.max("is_active").alias("is_active"))
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("day"))
+    return days.withColumn("ret_1d", safe_ratio(F.col("close"), before) - 1)
+
+
+def liquid_universe(panel: DataFrame, size: int) -> DataFrame:
+    """For each month after one with panel rows, the ``size`` symbols most traded in the month before."""
+    traded = (panel.groupBy(F.add_months(F.trunc("timestamp", "month"), 1).alias("month"), "symbol")
+              .agg(F.sum("dollar_volume").alias("prior_dollar_volume")).where("prior_dollar_volume > 0"))
+    rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("prior_dollar_volume"), "symbol"))
+    return traded.withColumn("liquidity_rank", rank).where(F.col("liquidity_rank") <= size).select(
+        "month", "symbol", "liquidity_rank", "prior_dollar_volume")

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tidemark.functions.ranking import average_rank_fraction, quantile_position
 from tidemark.operators.aggregates import running_total, sharpe
 from tidemark.operators.timeseries import (
-    forward_return, full_window_mean, previous_value, running_product, trailing_return,
+    by_symbol, running,
+    forward_return, previous_value, running_product, trailing_return, with_window_sums,
 )
 from tidemark.session import utc_datetime
 
@@ -57,22 +58,41 @@ def with_momentum_signal(panel: DataFrame, periods: int = 24, name: str = "mom_2
     return panel.withColumn(name, trailing_return("close", periods))
 
 
+def with_funding_carry(panel: DataFrame, payments: int = 3) -> DataFrame:
+    """Add ``carry``: the mean of the symbol's last ``payments`` funding payments before this hour.
+
+    Payments are the non-NULL ``paid_funding_rate`` values, however far back; with
+    fewer, the mean is NULL.  It is rounded to 12 decimals, so that equal means tie.
+    """
+    before = by_symbol().rowsBetween(Window.unboundedPreceding, -1)
+    paid = F.when(F.col("paid_funding_rate").isNotNull(), F.col("timestamp"))
+    counted = panel.withColumn("_payment", F.count(paid).over(running()))
+    recent = by_symbol("symbol", "_payment").rangeBetween(-(payments - 1), Window.currentRow)
+    rate = F.when(F.count("paid_funding_rate").over(recent) == payments, F.avg("paid_funding_rate").over(recent))
+    latest = counted.withColumn("_mean", F.when(paid.isNotNull(), F.round(rate, 12)))
+    known = F.last(F.when(paid.isNotNull(), F.struct("_mean")), ignorenulls=True).over(before)
+    return latest.withColumn("carry", known["_mean"]).drop("_payment", "_mean")
+
+
 def sma_crossover(panel: DataFrame, fast: int = 24, slow: int = 168) -> DataFrame:
     """Per-symbol crossover positions, returns and compounded growth.
 
-    Means need their whole window of non-NULL closes.  Rows without a slow mean
+    Means need their whole window of non-NULL closes.  Their order is decided on exact
+    sums, so a flat price holds no position.  Rows without a slow mean
     are dropped before the running products.
     """
-    means = panel.select(
+    sums = with_window_sums(panel.select("symbol", "timestamp", "close", "fwd_ret_1h"), "close",
+                            {"_fast": fast, "_slow": slow})
+    means = sums.select(
         "symbol", "timestamp", "close", "fwd_ret_1h",
-        full_window_mean("close", fast).alias("sma_fast"),
-        full_window_mean("close", slow).alias("sma_slow"))
-    target = (F.when(F.col("sma_fast") > F.col("sma_slow"), F.lit(1.0))
-              .when(F.col("sma_fast") < F.col("sma_slow"), F.lit(-1.0))
-              .otherwise(F.lit(0.0)))
+        (F.col("_fast").cast("double") / fast).alias("sma_fast"),
+        (F.col("_slow").cast("double") / slow).alias("sma_slow"),
+        F.sign(F.col("_fast") * F.lit(slow).cast("decimal(5,0)")
+               - F.col("_slow") * F.lit(fast).cast("decimal(5,0)")).alias("_side"))
+    target = F.coalesce(F.col("_side").cast("double"), F.lit(0.0))
     kept = means.where(F.col("sma_slow").isNotNull()).select(
         "*", target.alias("target_position"))
-    returns = kept.withColumn("strategy_ret", F.col("target_position") * F.col("fwd_ret_1h"))
+    returns = kept.drop("_side").withColumn("strategy_ret", F.col("target_position") * F.col("fwd_ret_1h"))
     return returns.select(
         "symbol", "timestamp", "close", "sma_fast", "sma_slow", "target_position", "strategy_ret",
         running_product("strategy_ret").alias("strategy_growth"),

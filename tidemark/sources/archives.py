@@ -81,34 +81,25 @@ def text_lines(text: F.Column) -> F.Column:
             .otherwise(parts))
 
 
-def spread_for_decompression(files: DataFrame) -> DataFrame:
-    """Give decompression at least one task per core.
-
-    A large store is read in many splits and is left as it is.  A store that
-    arrives in fewer splits than the cluster has cores (one small Parquet file,
-    a micro-batch) is spread round-robin first, so decompression and parsing
-    run in parallel instead of in one task.
-    """
-    try:
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        splits = files.rdd.getNumPartitions()
-    except Exception:
-        return files
-    return files.repartition(cores) if splits < cores else files
-
-
-def scan_archive_files(archives: DataFrame, feeds=None) -> DataFrame:
+def scan_archive_files(archives: DataFrame, feeds=None, spread: bool = True) -> DataFrame:
     """One row per non-empty ``.zip`` archive, decompressed.
 
     Columns: ``file_id, path, feed, symbol, modified_at, lines`` (array of
     text lines, NULL for unreadable files) and ``error`` (NULL for readable
     files).  ``feeds`` restricts the scan to some feed directories before any
     file is decompressed.
+
+    With ``spread``, archives are first dealt over tasks by ``file_id``, one
+    exchange of the compressed bytes, so a store that lies in a few large files
+    is still decompressed by all cores.  A store of many files of even size can
+    do without.
     """
     wanted = archives.where((F.col("length") > 0) & F.col("path").endswith(".zip"))
     if feeds is not None:
         wanted = wanted.where(path_feed(F.col("path")).isin(list(feeds)))
-    wanted = spread_for_decompression(wanted.select("file_id", "path", "modified_at", "content"))
+    wanted = wanted.select("file_id", "path", "modified_at", "content")
+    if spread:
+        wanted = wanted.repartition("file_id")
     inflated = wanted.mapInArrow(_inflater(), ARCHIVE_FILE_SCHEMA)
     return inflated.select(
         "file_id", "path",

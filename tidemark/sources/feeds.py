@@ -42,10 +42,13 @@ def _field(cells: Column, position: Column) -> Column:
 
 
 # Cell patterns of the strict feeds: an integer, a decimal number, and a time
-# written exactly as YYYY-MM-DD HH:MM:SS.
+# written exactly as YYYY-MM-DD HH:MM:SS, on a day that exists.
 _INT = r"[+-]?[0-9]+"
 _DEC = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_TIME = r"[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01]) (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_LEAP_YEAR = r"(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+_DAY = (r"(?:[0-9]{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)"
+        rf"|(?:0[13578]|1[02])-31)|{_LEAP_YEAR}-02-29)")
+_TIME = _DAY + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def _repeat(text: Column, times: Column) -> Column:
@@ -58,14 +61,15 @@ def _line_pattern(time_cell: str) -> Column:
 
     The time column (at 1-based header position ``pos_time``) must hold
     ``time_cell``; the value column (``pos_value``) must be empty or a decimal
-    number, and may be missing when it comes after the time column.  Other
-    cells are free.
+    number.  Cells after the time column may be missing, the value included.
+    Other cells are free.
     """
     t = F.col("pos_time") - F.lit(1)
     v = F.col("pos_value") - F.lit(1)
     time_first = F.concat(
         _repeat(F.lit("[^,\n]*,"), t), F.lit(time_cell),
-        F.lit("(?:"), _repeat(F.lit(",[^,\n]*"), v - t - F.lit(1)), F.lit(f",(?:{_DEC})?(?:,[^\n]*)?)?"))
+        F.lit("(?:"), _repeat(F.lit(",[^,\n]*"), v - t - F.lit(1)), F.lit(f",(?:{_DEC})?(?:,[^\n]*)?|"),
+        _repeat(F.lit("(?:,[^,\n]*)?"), v - t - F.lit(1)), F.lit(")"))
     value_first = F.concat(
         _repeat(F.lit("[^,\n]*,"), v), F.lit(f"(?:{_DEC})?"),
         _repeat(F.lit(",[^,\n]*"), t - v - F.lit(1)), F.lit(f",{time_cell}(?:,[^\n]*)?"))

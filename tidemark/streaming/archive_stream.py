@@ -28,6 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.plans.panel import DEFAULT_START, latest_candle_date, plan_panel
@@ -65,19 +66,30 @@ class PanelStream:
 
     # Stored state ------------------------------------------------------------
 
-    def _commits(self) -> DataFrame:
+    def _state(self, kind: str, **options) -> DataFrame | None:
+        """The stored rows of one kind; None before anything was written.
+
+        Only a missing folder, or one without any data file, means that.  Every
+        other failure is raised, so a batch never goes on without its history.
+        """
         try:
-            commits = self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/commits")
-        except Exception:
+            return self.spark.read.options(**options).parquet(f"{self.root}/{kind}")
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
+    def _commits(self) -> DataFrame:
+        commits = self._state("commits", recursiveFileLookup=True)
+        if commits is None:
             return self.spark.createDataFrame([], "batch_id bigint, attempt string, end_date date")
         # One attempt per batch id: the first committed one.
         return commits.groupBy("batch_id").agg(F.min_by(F.struct("attempt", "end_date"), "attempt").alias("c")) \
             .select("batch_id", "c.attempt", "c.end_date")
 
     def _committed(self, kind: str) -> DataFrame | None:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/{kind}")
-        except Exception:
+        rows = self._state(kind)
+        if rows is None:
             return None
         return rows.join(self._commits().select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
 
@@ -94,10 +106,8 @@ class PanelStream:
 
     def _base(self):
         """The newest compacted panel and the last batch id it includes."""
-        try:
-            bases = (self.spark.read.option("recursiveFileLookup", "true")
-                     .parquet(f"{self.root}/base_commits"))
-        except Exception:
+        bases = self._state("base_commits", recursiveFileLookup=True)
+        if bases is None:
             return None, -1
         newest = bases.agg(F.max_by(F.struct("path", "through_batch"), "through_batch").alias("b")).first()["b"]
         if newest is None:
