@@ -29,7 +29,7 @@ def word_count(text: Column) -> Column:
 
 def text_quality(text: Column) -> Column:
     """A weight from 0.1 to 1: the share of letters and spaces in the text, squared."""
-    plain = F.length(F.regexp_replace(text, r"[!-@\[-`{-~]+", "")) / F.length(text)
+    plain = F.try_divide(F.length(F.regexp_replace(text, r"[!-@\[-`{-~]+", "")), F.length(text))
     return F.greatest(F.lit(0.1), F.coalesce(plain * plain, F.lit(0.0)))
 
 
