@@ -55,21 +55,23 @@ def trigram_shares(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def fit_svm(rows: np.ndarray, positive: np.ndarray, passes: int = 30, penalty: float = 1e-4) -> np.ndarray:
+def fit_svm(rows: np.ndarray, members: np.ndarray, positive: np.ndarray, passes: int = 30,
+            penalty: float = 1e-4) -> np.ndarray:
     """Weights (the last one is the offset) of a linear support vector machine.
 
-    Both classes carry equal weight.  Averaged stochastic subgradient steps minimise
+    It learns from ``rows[members]``, which are read in small parts, never copied
+    whole.  Both classes carry equal weight.  Averaged stochastic subgradient steps minimise
     the hinge loss.
     """
     rng = np.random.default_rng(3)
     sign = np.where(positive, 1.0, -1.0).astype(np.float32)
-    share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)) * len(rows)
+    share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)) * len(members)
     weights, average = np.zeros(rows.shape[1] + 1, np.float32), np.zeros(rows.shape[1] + 1, np.float64)
     steps = 0
     for _ in range(passes):
-        for part in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 32)):
+        for part in np.array_split(rng.permutation(len(members)), max(1, len(members) // 32)):
             steps += 1
-            x, y = rows[part], sign[part]
+            x, y = rows[members[part]].astype(np.float32), sign[part]
             short = (y * (x @ weights[:-1] + weights[-1]) < 1) * y * share[part]
             rate = 4.0 / (1 + steps * 0.01)
             weights[:-1] += rate * (short @ x / len(part) - penalty * weights[:-1])
@@ -140,16 +142,22 @@ def fit_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS,
     sample = (usable.where(draw < F.element_at(share, F.col("lang"))).select("lang", "text")
               .mapInArrow(features, "lang string, shares binary").limit(2 * documents).toArrow())
     langs = np.array(sample.column("lang").to_pylist(), object)
-    rows = np.frombuffer(b"".join(sample.column("shares").to_pylist()), np.float16)
-    rows = rows.reshape(len(langs), DIMENSIONS).astype(np.float32)
+    width = 2 * DIMENSIONS
+    shares = sample.column("shares").cast(pa.binary(width)).combine_chunks()
+    rows = np.frombuffer(shares.buffers()[1], np.float16, len(langs) * DIMENSIONS, shares.offset * width)
+    rows = rows.reshape(len(langs), DIMENSIONS)
     names = sorted(set(langs))
     family = {x: families.get(x, x) for x in names}
     groups = {f: tuple(x for x in names if family[x] == f) for f in sorted(set(family.values()))}
     of = np.array([family[x] for x in langs], object)
+
+    def pair(a: str, b: str) -> np.ndarray:
+        members = np.flatnonzero((langs == a) | (langs == b))
+        return fit_svm(rows, members, langs[members] == a)
+
     return LanguageModel(
-        tuple(groups), np.stack([fit_svm(rows, of == f) for f in groups]), groups,
-        {(a, b): fit_svm(rows[(langs == a) | (langs == b)], langs[(langs == a) | (langs == b)] == a)
-         for group in groups.values() for a, b in combinations(group, 2)})
+        tuple(groups), np.stack([fit_svm(rows, np.arange(len(rows)), of == f) for f in groups]), groups,
+        {(a, b): pair(a, b) for group in groups.values() for a, b in combinations(group, 2)})
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
