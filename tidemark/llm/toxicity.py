@@ -76,6 +76,18 @@ def features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndar
     return pairs // (_BUCKETS * len(_LEVELS)), pairs % (_BUCKETS * len(_LEVELS))
 
 
+def _in_parts(texts: Sequence[str], most: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
+    """The texts in lower case in parts of bounded size, each with the number of its first text."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > most:
+            yield first, pa.array([x.lower() for x in texts[first:i]], pa.large_string())
+            first, size = i, 0
+        size += len(text)
+    if first < len(texts):
+        yield first, pa.array([x.lower() for x in texts[first:]], pa.large_string())
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weights of the chosen features and an offset."""
@@ -105,27 +117,33 @@ def fit_toxicity(texts: Sequence[str], toxic: np.ndarray, most: int = FEATURES,
     if not number or toxic.all() or not toxic.any():
         share = (toxic.sum() + 0.5) / (number + 1) if number else 0.0
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))) if share else -30.0)
-    swapped = [swap_identities(x) for x in texts]
-    changed = np.array([i for i, x in enumerate(swapped) if x != texts[i].lower()], np.int64)
-    rows, found = features(pa.array([x.lower() for x in texts], pa.large_string()))
     size = _BUCKETS * len(_LEVELS)
-    ones = np.bincount(found[toxic[rows]], minlength=size) / toxic.sum()
-    zeros = np.bincount(found[~toxic[rows]], minlength=size) / (~toxic).sum()
+    ones, everything = np.zeros(size), np.zeros(size)
+    for first, part in _in_parts(texts):
+        rows, found = features(part)
+        everything += np.bincount(found, minlength=size)
+        ones += np.bincount(found[toxic[first + rows]], minlength=size)
+    zeros, ones = (everything - ones) / (~toxic).sum(), ones / toxic.sum()
     error = np.sqrt((ones + zeros + 0.01) / toxic.sum())
     chosen = np.sort(np.argsort(-np.abs(ones - zeros) / error, kind="stable")[:most])
+    wanted = np.zeros(_BUCKETS, bool)
+    wanted[chosen // len(_LEVELS)] = True
 
-    def matrix(rows: np.ndarray, found: np.ndarray, height: int) -> np.ndarray:
-        place = np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)
-        hit = chosen[place] == found
-        dense = np.zeros((height, len(chosen) + 1))
-        dense[rows[hit], place[hit]] = 1
+    def matrix(texts: Sequence[str]) -> np.ndarray:
+        dense = np.zeros((len(texts), len(chosen) + 1))
         dense[:, -1] = 1
+        for first, part in _in_parts(texts):
+            rows, found = features(part, wanted)
+            place = np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)
+            hit = chosen[place] == found
+            dense[first + rows[hit], place[hit]] = 1
         return dense
 
-    x = matrix(rows, found, number)
+    x = matrix(texts)
     gap = np.zeros((0, x.shape[1]))
-    if len(changed):
-        gap = x[changed] - matrix(*features(pa.array([swapped[i] for i in changed], pa.large_string())), len(changed))
+    swapped = {i: y for i, text in enumerate(texts) if (y := swap_identities(text)) != text.lower()}
+    if swapped:
+        gap = x[list(swapped)] - matrix(list(swapped.values()))
     ridge = np.full(x.shape[1], 1.0)
     ridge[-1] = 1e-6
     constant = np.diag(ridge) + swap_penalty * gap.T @ gap
