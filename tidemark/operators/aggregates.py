@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.session import materialize
 
 HOURS_PER_YEAR = 8760
+# Values that an exact order statistic may bring to the driver.
+MAX_COLLECTED = 10_000
 
 
 def running_total(df: DataFrame, value: str, order: str = "timestamp", out: str = "equity",
@@ -42,50 +46,48 @@ def sharpe(value: str, periods_per_year: int = HOURS_PER_YEAR) -> Column:
 
 
 def _order_statistics(values: DataFrame, ranks: list[int], n: int, accuracy: int) -> dict[int, float]:
-    """Exact values at 0-based ``ranks`` of the sorted non-NULL column ``v``.
+    """Exact values at 0-based ``ranks`` of the sorted non-NULL column ``v`` of ``n`` rows.
 
     ``percentile_approx`` returns values whose rank is within ``n / accuracy``
     of the requested one, so values at ranks ``k -/+ margin`` bracket the k-th
-    value.  Exact counts below and at the bracket ends locate the rank, and
-    only the values strictly inside the brackets are brought back; their
-    number is bounded by about ``4 * n / accuracy`` per rank, whatever the
-    column holds.  Ties at a bracket end are counted, never collected.
+    value; a bracket that misses it is widened.  Exact counts below, at and
+    between the bracket ends locate the rank.  The values between are brought
+    back when they are at most ``MAX_COLLECTED``; more are narrowed again on the
+    cluster, so the driver's share is bounded whatever the column's size.
     """
+    v = F.col("v")
     margin = 2 * n // accuracy + 2
     found: dict[int, float] = {}
-    for _ in range(4):
-        todo = [k for k in ranks if k not in found]
-        if not todo:
-            break
-        fractions = []
-        for k in todo:
-            fractions += [max(0, k - margin) / max(n - 1, 1), min(n - 1, k + margin) / max(n - 1, 1)]
+    todo = list(ranks)
+    while todo:
+        fractions = [min(max(0, k + side), n - 1) / max(n - 1, 1) for k in todo for side in (-margin, margin)]
         bounds = values.agg(F.percentile_approx("v", fractions, accuracy).alias("b")).first()["b"]
         brackets = {k: (bounds[2 * i], bounds[2 * i + 1]) for i, k in enumerate(todo)}
         counts = values.agg(*[
-            agg for i, (lo, hi) in enumerate(brackets.values()) for agg in (
-                F.count_if(F.col("v") < F.lit(lo)).alias(f"below{i}"),
-                F.count_if(F.col("v") == F.lit(lo)).alias(f"at_lo{i}"),
-                F.count_if(F.col("v") == F.lit(hi)).alias(f"at_hi{i}"))]).first()
-        inside = F.lit(False)
-        for lo, hi in brackets.values():
-            inside = inside | ((F.col("v") > F.lit(lo)) & (F.col("v") < F.lit(hi)))
-        middle = sorted(r["v"] for r in values.where(inside).collect())
+            F.count_if(test).alias(f"{name}{i}") for i, (lo, hi) in enumerate(brackets.values())
+            for name, test in (("below", v < lo), ("at_lo", v == lo), ("inside", (v > lo) & (v < hi)),
+                               ("at_hi", (v == hi) & F.lit(lo != hi)))]).first()
+        near = {}
         for i, (k, (lo, hi)) in enumerate(brackets.items()):
-            below, at_lo, at_hi = counts[f"below{i}"], counts[f"at_lo{i}"], counts[f"at_hi{i}"]
-            between = [x for x in middle if lo < x < hi]
-            if k < below:
-                continue
-            if k < below + at_lo:
+            first_inside = counts[f"below{i}"] + counts[f"at_lo{i}"]
+            first_hi = first_inside + counts[f"inside{i}"]
+            if counts[f"below{i}"] <= k < first_inside:
                 found[k] = lo
-            elif k < below + at_lo + len(between):
-                found[k] = between[k - below - at_lo]
-            elif k < below + at_lo + len(between) + at_hi:
+            elif first_hi <= k < first_hi + counts[f"at_hi{i}"]:
                 found[k] = hi
+            elif first_inside <= k < first_hi and counts[f"inside{i}"] <= MAX_COLLECTED:
+                near[k] = (lo, hi, k - first_inside)
+            elif first_inside <= k < first_hi:
+                narrowed = values.where((v > lo) & (v < hi))
+                position = k - first_inside
+                found[k] = _order_statistics(narrowed, [position], counts[f"inside{i}"], accuracy)[position]
+        if near:
+            inside = reduce(or_, [(v > lo) & (v < hi) for lo, hi, _ in near.values()])
+            middle = sorted(r["v"] for r in values.where(inside).collect())
+            for k, (lo, hi, position) in near.items():
+                found[k] = [x for x in middle if lo < x < hi][position]
+        todo = [k for k in todo if k not in found]
         margin *= 4
-    missing = [k for k in ranks if k not in found]
-    if missing:
-        raise RuntimeError(f"order statistics not bracketed: {missing}")
     return found
 
 
