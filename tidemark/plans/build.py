@@ -28,7 +28,7 @@ from tidemark.plans.panel import BUILD_VERSION, DEFAULT_START, PanelPlan, plan_p
 from tidemark.plans.symbols import build_symbol_dimension
 from tidemark.schemas import PANEL_COLUMNS
 from tidemark.session import UTC, materialize, utc_datetime
-from tidemark.sources.archives import scan_archive_files
+from tidemark.sources.archives import path_symbol, scan_archive_files
 from tidemark.sources.feeds import candles as feed_candles
 from tidemark.sources.feeds import feed_table, prepare_files, quarantine
 from tidemark.sources.specs import flatten_contract_specs
@@ -49,26 +49,44 @@ def ingest_feeds(archives: DataFrame, feeds=None, keep: bool = True) -> DataFram
 
 
 def input_fingerprints(archives: DataFrame, requested: DataFrame) -> DataFrame:
-    """Per requested symbol: count and order-independent hash of its archive rows
-    (file id, path, landing time and length), the identity of its inputs.
+    """Per symbol, requested or only present in the store: count and
+    order-independent hash of its archive rows (file id, path, landing time and
+    length), the identity of its inputs, and whether it was requested.
 
     Reads archive metadata only; the file contents are never touched.  A symbol
     without archives gets zero files and a zero digest.
     """
-    symbol = F.get(F.split("path", "/"), 1)
     digest = F.xxhash64("file_id", "path", "modified_at", "length").cast("decimal(38,0)")
-    per_symbol = (archives.select(symbol.alias("symbol"), digest.alias("d"))
+    per_symbol = (archives.select(path_symbol(F.col("path")).alias("symbol"), digest.alias("d"))
                   .groupBy("symbol").agg(F.count(F.lit(1)).alias("files"), F.sum("d").alias("digest")))
-    return requested.select("symbol").join(per_symbol, "symbol", "left").select(
+    wanted = requested.select("symbol", F.lit(True).alias("requested"))
+    return per_symbol.join(wanted, "symbol", "full_outer").select(
         "symbol", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
-        F.coalesce("digest", F.lit(0).cast("decimal(38,0)")).alias("digest"))
+        F.coalesce("digest", F.lit(0).cast("decimal(38,0)")).alias("digest"),
+        F.coalesce("requested", F.lit(False)).alias("requested"))
 
 
-def inputs_table(archives: DataFrame, requested: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Fingerprints plus each symbol's latest candle hour (any time, on or off the
-    grid), which later refreshes need to derive the default end date."""
-    latest = feed_candles(feeds).groupBy("symbol").agg(F.max("timestamp").alias("latest_candle"))
-    return input_fingerprints(archives, requested).join(latest, "symbol", "left")
+def latest_candles(feeds: DataFrame) -> DataFrame:
+    """Each symbol's latest candle hour, on or off the grid, which later refreshes
+    need to derive the default end date."""
+    return feed_candles(feeds).groupBy("symbol").agg(F.max("timestamp").alias("latest_candle"))
+
+
+def publish_dimension(snapshot: DataFrame, exchange_info: DataFrame | None, requested: DataFrame, root: str,
+                      built: dt.datetime) -> tuple[str | None, str | None]:
+    """Write the symbol dimension of a snapshot; return its path and the error, if any.
+
+    A failure is reported and logged, not raised: the snapshot stays valid without it.
+    """
+    if exchange_info is None:
+        return None, None
+    try:
+        dimension = build_symbol_dimension(snapshot, flatten_contract_specs(exchange_info), requested)
+        return store.write_dimension(dimension, root, built), None
+    except Exception as exc:  # the dimension must not fail the panel build
+        error = f"{type(exc).__name__}: {exc}"
+        log.warning("symbol dimension not written: %s", error)
+        return None, error
 
 
 def manifest_frame(requested: DataFrame, rows: int, size_bytes: int, start: dt.datetime,
@@ -91,7 +109,8 @@ def manifest_frame(requested: DataFrame, rows: int, size_bytes: int, start: dt.d
 
 @dataclass
 class BuildResult:
-    """What a build wrote and the plans it used."""
+    """What a build wrote and the plans it used; ``reused`` lists the symbols whose
+    rows a refresh took from the previous snapshot."""
 
     root: str
     name: str
@@ -100,6 +119,7 @@ class BuildResult:
     manifest: DataFrame
     dimension_path: str | None
     dimension_error: str | None
+    reused: DataFrame | None = None
 
     @property
     def snapshot_path(self) -> str:
@@ -122,17 +142,11 @@ def build_panel(spark: SparkSession, archives: DataFrame, universe: DataFrame, r
     snapshot = spark.read.parquet(path)
     store.write_side_table(audit_ohlc(snapshot), root, name, "audit")
     store.write_side_table(quarantine(table), root, name, "quarantine")
-    store.write_side_table(inputs_table(archives, plan.requested, table), root, name, "inputs")
+    store.write_side_table(input_fingerprints(archives, plan.requested).join(
+        latest_candles(table), "symbol", "left"), root, name, "inputs")
     manifest = manifest_frame(plan.requested, snapshot.count(), store.snapshot_bytes(spark, path),
                               plan.start, plan.end_date, built)
     store.write_manifest(manifest, root, name)
-    dimension_path, dimension_error = None, None
-    if exchange_info is not None:
-        try:
-            dimension = build_symbol_dimension(snapshot, flatten_contract_specs(exchange_info), plan.requested)
-            dimension_path = store.write_dimension(dimension, root, built)
-        except Exception as exc:  # the dimension must not fail the panel build
-            dimension_error = f"{type(exc).__name__}: {exc}"
-            log.warning("symbol dimension not written: %s", dimension_error)
+    dimension_path, dimension_error = publish_dimension(snapshot, exchange_info, plan.requested, root, built)
     return BuildResult(root=root, name=name, plan=plan, feeds=table, manifest=manifest,
                        dimension_path=dimension_path, dimension_error=dimension_error)

@@ -10,11 +10,15 @@ build version, so a refresh may reuse a symbol's previous rows exactly when:
 * its previous ``open`` column is not entirely NULL.
 
 Everything else (changed, new, missing or empty symbols) is rebuilt from all of
-its archives; only those archives are decompressed.  If the default end date
-moves, every symbol is rebuilt, because ``is_active`` and the forward columns
-look ahead.  The result goes to a new snapshot and manifest; the previous one
-is left as it was, so a refresh stopped at any point and started again produces
-the same snapshot.
+its archives; only those archives are decompressed.  The default end date comes
+from the candle files of changed symbols and the stored latest candles of the
+others.  If it moves, every symbol is rebuilt, because ``is_active`` and the
+forward columns look ahead.  Rejected archives are carried over or found again
+by the same rule, for symbols outside the universe too.
+
+The result goes to a new snapshot and manifest; the previous one is left as it
+was, so a refresh stopped at any point and started again produces the same
+snapshot.  The symbol dimension is published with it.
 """
 
 from __future__ import annotations
@@ -24,13 +28,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators.quality import audit_ohlc, empty_symbols
-from tidemark.plans.build import BuildResult, ingest_feeds, input_fingerprints, inputs_table, manifest_frame
+from tidemark.plans.build import (
+    BuildResult, ingest_feeds, input_fingerprints, latest_candles, manifest_frame, publish_dimension,
+)
 from tidemark.plans.panel import BUILD_VERSION, DEFAULT_START, PanelPlan, latest_candle_date, plan_panel
 from tidemark.schemas import PANEL_SCHEMA
-from tidemark.session import UTC, utc_date, utc_datetime
+from tidemark.session import UTC, materialize, utc_date, utc_datetime
 from tidemark.sources import store
 from tidemark.sources.archives import path_symbol
-from tidemark.sources.feeds import quarantine
+from tidemark.sources.feeds import CANDLE, quarantine
 from tidemark.sources.universe import limit_universe
 
 
@@ -40,64 +46,72 @@ def _previous_parameters(spark: SparkSession, root: str, name: str):
     return manifest["build_version"], utc_date(start_text), utc_date(manifest["cutoff"])
 
 
+def _unchanged_symbols(current: DataFrame, previous: DataFrame, panel: DataFrame) -> DataFrame:
+    """Symbols whose archives are those of the previous snapshot and whose rows, if
+    requested now, it already holds with at least one price."""
+    before = previous.select("symbol", "files", "digest", "latest_candle", F.col("requested").alias("was_requested"))
+    return (current.join(before, ["symbol", "files", "digest"])
+            .where(~F.col("requested") | F.col("was_requested"))
+            .join(empty_symbols(panel), "symbol", "left_anti")
+            .select("symbol", "requested", "latest_candle"))
+
+
+def _archives_of(archives: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Archives in the folders of ``symbols`` (a NULL symbol stands for paths without one)."""
+    wanted = symbols.select(F.col("symbol").alias("_s"))
+    return archives.join(wanted, path_symbol(F.col("path")).eqNullSafe(F.col("_s")), "left_semi")
+
+
 def refresh_panel(spark: SparkSession, archives: DataFrame, universe: DataFrame, root: str,
-                  start=DEFAULT_START, end_date=None, max_symbols: int | None = None,
-                  built: dt.datetime | None = None) -> BuildResult:
-    """Refresh the newest snapshot under ``root`` against the current archives."""
+                  exchange_info: DataFrame | None = None, start=DEFAULT_START, end_date=None,
+                  max_symbols: int | None = None, built: dt.datetime | None = None) -> BuildResult:
+    """Refresh the newest snapshot under ``root`` against the current archives.
+
+    With ``exchange_info`` the symbol dimension is published again; a failure
+    there is reported in the result and leaves the refreshed panel in place.
+    """
     built = utc_datetime(built or dt.datetime.now(UTC))
     start_ts = utc_datetime(start)
     previous = store.latest_snapshot_name(spark, root)
     version, prev_start, prev_end = _previous_parameters(spark, root, previous)
     prev_panel = spark.read.schema(PANEL_SCHEMA).parquet(f"{root.rstrip('/')}/panel/{previous}")
-    prev_inputs = store.read_side_table(spark, root, previous, "inputs")
     requested = limit_universe(universe.select("symbol"), max_symbols)
 
-    current = input_fingerprints(archives, requested)
-    same_setup = version == BUILD_VERSION and prev_start == start_ts.date()
-    unchanged = (current.join(prev_inputs.select("symbol", "files", "digest", "latest_candle"),
-                              ["symbol", "files", "digest"], "inner")
-                 .join(empty_symbols(prev_panel), "symbol", "left_anti"))
-    if not same_setup:
-        unchanged = unchanged.where(F.lit(False))
-    changed = requested.join(unchanged, "symbol", "left_anti")
-
-    def feeds_for(symbols: DataFrame) -> DataFrame:
-        wanted = archives.join(symbols.select(F.col("symbol").alias("_s")),
-                               path_symbol(F.col("path")) == F.col("_s"), "left_semi")
-        return ingest_feeds(wanted)
-
-    feeds = feeds_for(changed)
+    current = materialize(input_fingerprints(archives, requested), "inputs")
+    unchanged = materialize(_unchanged_symbols(
+        current, store.read_side_table(spark, root, previous, "inputs"), prev_panel), "unchanged")
+    changed = current.join(unchanged, "symbol", "left_anti")
+
     if end_date is None:
-        fresh = latest_candle_date(feeds, changed)
-        kept = unchanged.agg(F.max("latest_candle").alias("t")).first()["t"]
-        candidates = [d for d in (fresh, utc_date(kept) if kept is not None else None) if d is not None]
-        end_day = max(candidates) if candidates else start_ts.date()
+        new_candles = ingest_feeds(_archives_of(archives, changed.where("requested")), [CANDLE], keep=False)
+        kept = unchanged.where("requested").agg(F.max("latest_candle").alias("t")).first()["t"]
+        days = [latest_candle_date(new_candles), utc_date(kept) if kept is not None else None]
+        end_day = max((day for day in days if day is not None), default=start_ts.date())
     else:
         end_day = utc_date(end_date)
-    if end_day != prev_end or not same_setup:
-        unchanged = unchanged.where(F.lit(False))
-        changed = requested
-        feeds = feeds_for(changed)
+    if version == BUILD_VERSION and prev_start == start_ts.date() and prev_end == end_day:
+        feeds = ingest_feeds(_archives_of(archives, changed))
+    else:
+        unchanged, changed = unchanged.limit(0), current
+        feeds = ingest_feeds(archives)
 
-    rebuilt = plan_panel(feeds, changed, start=start_ts, end_date=end_day)
-    reused = prev_panel.join(unchanged.select("symbol"), "symbol", "left_semi")
-    panel = reused.unionByName(rebuilt.panel)
+    rebuilt = plan_panel(feeds, changed.where("requested"), start=start_ts, end_date=end_day)
+    reused = unchanged.where("requested").select("symbol")
+    panel = prev_panel.join(reused, "symbol", "left_semi").unionByName(rebuilt.panel)
 
     name = store.snapshot_name(start_ts, end_day, built)
     path = store.write_snapshot(panel, root, name)
     snapshot = spark.read.parquet(path)
     store.write_side_table(audit_ohlc(snapshot), root, name, "audit")
-    carried = store.read_side_table(spark, root, previous, "quarantine").join(
-        unchanged.select("symbol"), "symbol", "left_semi")
+    carried = store.read_side_table(spark, root, previous, "quarantine").join(unchanged, "symbol", "left_semi")
     store.write_side_table(quarantine(feeds).unionByName(carried), root, name, "quarantine")
-    fresh_inputs = inputs_table(archives, changed, feeds)
-    kept_inputs = unchanged.select("symbol", "files", "digest", "latest_candle")
-    store.write_side_table(fresh_inputs.unionByName(kept_inputs), root, name, "inputs")
+    latest = latest_candles(feeds).unionByName(unchanged.select("symbol", "latest_candle"))
+    store.write_side_table(current.join(latest, "symbol", "left"), root, name, "inputs")
     manifest = manifest_frame(requested, snapshot.count(), store.snapshot_bytes(spark, path),
                               start_ts, end_day, built)
     store.write_manifest(manifest, root, name)
+    dimension_path, dimension_error = publish_dimension(snapshot, exchange_info, requested, root, built)
     plan = PanelPlan(panel=snapshot, requested=requested, start=start_ts, end_date=end_day,
                      max_symbols=max_symbols)
     return BuildResult(root=root, name=name, plan=plan, feeds=feeds, manifest=manifest,
-                       dimension_path=None, dimension_error=None)
-
+                       dimension_path=dimension_path, dimension_error=dimension_error, reused=reused)
