@@ -82,11 +82,12 @@ def vwap_deviation_factor(panel: DataFrame) -> DataFrame:
     return panel.select("timestamp", "symbol", vwap_deviation().alias("vwap_deviation"))
 
 
-def factor_ranks(panel: DataFrame, periods: int = 24, funding_rows: int = 3) -> DataFrame:
+def factor_ranks(panel: DataFrame, periods: int = 24, funding_rows: int = 3, keep=()) -> DataFrame:
     """Cross-sectional ranks of momentum, smoothed funding and VWAP deviation over
-    active rows at every hour.  One pass: per-symbol windows, then per-hour ranks."""
+    active rows at every hour.  One pass: per-symbol windows, then per-hour ranks.
+    ``keep`` names panel columns to carry along."""
     factors = panel.select(
-        "symbol", "timestamp", "is_active",
+        "symbol", "timestamp", "is_active", *keep,
         momentum(periods).alias("mom_24h"),
         smoothed_funding(funding_rows).alias("avg_funding_8h"),
         vwap_deviation().alias("vwap_deviation"),
@@ -96,6 +97,7 @@ def factor_ranks(panel: DataFrame, periods: int = 24, funding_rows: int = 3) ->
         average_rank_fraction("mom_24h").alias("mom_rank"),
         average_rank_fraction("avg_funding_8h").alias("funding_rank"),
         average_rank_fraction("vwap_deviation").alias("vwap_rank"),
+        *keep,
     )
 
 

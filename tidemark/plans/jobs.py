@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import quality
 from tidemark.operators.timeseries import log_return
-from tidemark.plans import factors, reports, strategy
+from tidemark.plans import factors, reports, research, strategy
 from tidemark.plans.build import build_panel, ingest_feeds
+from tidemark.plans.conflicts import archive_conflicts
 from tidemark.plans.panel import plan_panel
 from tidemark.plans.symbols import build_symbol_dimension
 from tidemark.schemas import DIMENSION_SCHEMA, PANEL_SCHEMA
 from tidemark.session import UTC, materialize, scratch_root, use_utc
 from tidemark.sources import feeds as feed_parts
-from tidemark.sources import store
+from tidemark.sources import specs, store
 from tidemark.sources.archives import archive_lines, path_symbol, scan_archive_files
 from tidemark.sources.coverage import plan_archives
 from tidemark.sources.feeds import CANDLE, FUNDING, MARK, OPEN_INTEREST
@@ -64,14 +65,14 @@ def _panel(spark: SparkSession, data_dir: str, *feeds: str, fill_funding: bool =
 def _build(spark: SparkSession, data_dir: str, with_dimension: bool = True):
     use_utc(spark)
     root = scratch_root(spark, "store")
-    specs = read_exchange_info(spark, data_dir) if with_dimension else None
+    exchange_info = read_exchange_info(spark, data_dir) if with_dimension else None
     return build_panel(spark, read_archives(spark, data_dir), _universe(spark, data_dir), root,
-                       exchange_info=specs)
+                       exchange_info=exchange_info)
 
 
 def _dimension(spark: SparkSession, data_dir: str, plan) -> DataFrame:
-    specs = flatten_contract_specs(read_exchange_info(spark, data_dir))
-    return build_symbol_dimension(plan.panel, specs, plan.requested)
+    listed = flatten_contract_specs(read_exchange_info(spark, data_dir))
+    return build_symbol_dimension(plan.panel, listed, plan.requested)
 
 
 # Sources -------------------------------------------------------------------
@@ -119,6 +120,18 @@ def contract_spec_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_contract_specs(read_exchange_info(spark, data_dir))
 
 
+def contract_spec_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each symbol's contract specs stayed the same."""
+    use_utc(spark)
+    return specs.contract_spec_history(read_exchange_info(spark, data_dir))
+
+
+def archive_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours and fields for which monthly and daily archives disagree."""
+    use_utc(spark)
+    return archive_conflicts(read_archives(spark, data_dir))
+
+
 def archive_coverage_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Needed monthly or daily archives per symbol and feed, and which are present."""
     use_utc(spark)
@@ -144,8 +157,8 @@ def symbol_dimension_from_snapshot(spark: SparkSession, data_dir: str) -> DataFr
     """Rebuild the dimension from the newest snapshot alone (active symbols only)."""
     result = _build(spark, data_dir, with_dimension=False)
     snapshot = store.load_panel(spark, result.root)
-    specs = flatten_contract_specs(read_exchange_info(spark, data_dir))
-    store.write_dimension(build_symbol_dimension(snapshot, specs), result.root)
+    listed = flatten_contract_specs(read_exchange_info(spark, data_dir))
+    store.write_dimension(build_symbol_dimension(snapshot, listed), result.root)
     return store.load_dimension(spark, result.root)
 
 
@@ -304,6 +317,16 @@ def custom_factor_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def factor_information_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well momentum and smoothed funding rank the returns of the next 1, 8 and 24 hours."""
+    return research.information_coefficients(_panel(spark, data_dir, FUNDING))
+
+
+def walk_forward_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A linear return model on factor ranks, trained on 30 days and scored on the next 10."""
+    return research.walk_forward_model(_panel(spark, data_dir, FUNDING))
+
+
 # Backtests ------------------------------------------------------------------
 
 def long_short_funding_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
