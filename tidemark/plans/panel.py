@@ -128,14 +128,3 @@ def finish_panel(merged: DataFrame, fill_funding: bool = True, keep_paid_funding
     if keep_quote_volume:
         columns.append(F.col("quote_volume"))
     return derived.select(*columns)
-
-
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Select and cast ``df`` to exactly the fields of ``schema``, in order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def empty_panel(spark) -> DataFrame:
-    """A typed panel with no rows."""
-    return spark.createDataFrame([], PANEL_SCHEMA)
-

@@ -108,6 +108,3 @@ ARCHIVE_FILE_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
     T.StructField("error", T.StringType()),
 ])
-
-ARCHIVE_LINE_COLUMNS = ["file_id", "path", "feed", "symbol", "line_no", "line", "error"]
-QUARANTINE_COLUMNS = ["file_id", "path", "feed", "symbol", "error"]
