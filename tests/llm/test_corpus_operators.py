@@ -111,6 +111,39 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(kept) == sorted(set(component))
 
 
+def test_members_of_a_large_key_meet_once_in_bounded_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_ROWS", 50)
+    members = spark.range(600).select(F.col("id").alias("doc_id"), F.lit(9).alias("n_shingles"), F.lit(1).alias("key"))
+    components = spark.createDataFrame([(i, i % 2) for i in range(120)], "node long, component long")
+    tiles = {}
+    for r in jaccard._dealt(members, components).collect():
+        tiles.setdefault(r.tile, []).append(r)
+    assert max(map(len, tiles.values())) < 3 * 50
+    met = Counter()
+    for rows in tiles.values():
+        for i, a in enumerate(rows):
+            met.update(tuple(sorted((a.doc_id, b.doc_id))) for b in rows[:i]
+                       if a.component != b.component and (a.first != b.first or a.within and b.within))
+    component = {i: i % 2 if i < 120 else i for i in range(600)}
+    assert met == Counter((a, b) for b in range(600) for a in range(b) if component[a] != component[b])
+
+
+def test_copies_that_only_link_with_their_original(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_ROWS", 8)
+    rng = random.Random(10)
+    original = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(60):
+        copy = list(original)
+        for place in rng.sample(range(200), 4):
+            copy[place] = f"new{i}"
+        texts.append(" ".join(copy))
+    texts.append(" ".join(original))
+    docs = documents(spark, texts)
+    assert {r.component_id for r in jaccard.near_duplicates(docs.where("doc_id < 60")).collect()} != {0}
+    assert {r.component_id for r in jaccard.near_duplicates(docs).collect()} == {0}
+
+
 def test_decontamination_finds_reordered_passages(spark):
     rng = random.Random(5)
     item = [f"item{i}" for i in range(20)]

@@ -9,8 +9,8 @@ threshold.  The join never compares all pairs:
    chance of 3e-10, less than that of any stored hash being wrong on a large corpus.
 3. Each key's members are compared with its smallest member.  That joins large groups
    of copies in a number of comparisons that grows with the group, not its square.
-4. Members that are still apart meet in tiles: sets of one size band and the next, with
-   bitmap signatures.  Differing bits bound the common runs from above, and pairs that
+4. Members that are still apart meet in tiles.  A tile holds two buckets of a key's
+   members, so no task grows with the key, with bitmap signatures.  Differing bits bound the common runs from above, and pairs that
    may reach the threshold are settled by intersecting their sorted hash arrays.  At
    first each member tries only its most promising partner, which joins most of them;
    then all pairs that may link and are still apart are settled.
@@ -119,13 +119,14 @@ def _folded(bitmaps: np.ndarray) -> np.ndarray:
 
 
 def candidate_pairs(key: int, ids: np.ndarray, sizes: np.ndarray, components: np.ndarray, bitmaps: list[bytes],
-                    keys: list[bytes], roving: np.ndarray, here: np.ndarray, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
+                    keys: list[bytes], roving: np.ndarray, first: np.ndarray, within: np.ndarray,
+                    nearest: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a tile that may link and lie in different components.
 
-    A pair belongs to the first key that its rows share, so that it is found once.  At
-    least one of a pair is ``roving``, a row that visits all tiles of its key; two
-    roving rows are compared in the tile where the first is ``here``.  With ``nearest``,
-    only each roving row's most promising pair is returned.
+    A pair belongs to the first key that its rows share, so that it is found once.  Rows
+    of the tile's ``first`` bucket are compared with those of the other, and where they
+    are marked ``within``, also with each other.  With ``nearest``, only each ``roving``
+    row's most promising pair is returned.
     """
     lengths = np.array([len(x) for x in bitmaps])
     filed = np.frombuffer(b"".join(keys), np.int64).reshape(len(keys), -1)
@@ -139,8 +140,7 @@ def candidate_pairs(key: int, ids: np.ndarray, sizes: np.ndarray, components: np
             band, own = np.concatenate([band, above]), np.concatenate([own, _folded(larger)])
         for i in range(int((lengths == length).sum())):
             a, rest = band[i], band[i + 1:]
-            fits = (components[rest] != components[a]) & (roving[rest] | roving[a])
-            fits &= ~(roving[rest] & roving[a]) | here[np.minimum(a, rest)]
+            fits = (components[rest] != components[a]) & ((first[rest] != first[a]) | (within[rest] & within[a]))
             low, high = np.minimum(sizes[rest], sizes[a]), np.maximum(sizes[rest], sizes[a])
             rows = np.flatnonzero(fits & (100 * low >= PERCENT * high))
             if len(rows):
@@ -159,9 +159,9 @@ def candidate_pairs(key: int, ids: np.ndarray, sizes: np.ndarray, components: np
         one, other = np.concatenate([a, b]), np.concatenate([b, a])
         place = np.concatenate([np.arange(len(a))] * 2)
         order = np.lexsort((place, one))
-        first = order[np.concatenate([[True], one[order][1:] != one[order][:-1]])[:len(order)]]
-        first = first[roving[one[first]]]
-        a, b = one[first], other[first]
+        best = order[np.concatenate([[True], one[order][1:] != one[order][:-1]])[:len(order)]]
+        best = best[roving[one[best]]]
+        a, b = one[best], other[best]
     return ids[a], ids[b]
 
 
@@ -172,14 +172,14 @@ def _tiles(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.Reco
     def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         key, tile = (rows.column(x).to_numpy() for x in ("key", "tile"))
         edges = np.flatnonzero((key[1:] != key[:-1]) | (tile[1:] != tile[:-1])) + 1
-        ids, sizes, components, roving, here = (
-            rows.column(x).to_numpy() for x in ("doc_id", "n_shingles", "component", "roving", "here"))
+        ids, sizes, components, roving, first, within = (
+            rows.column(x).to_numpy() for x in ("doc_id", "n_shingles", "component", "roving", "first", "within"))
         bitmaps, keys = rows.column("bitmap").to_pylist(), rows.column("keys").to_pylist()
         for a, b in zip([0, *edges], [*edges, len(key)], strict=True):
             if b - a < 2:
                 continue
             x, y = candidate_pairs(key[a], ids[a:b], sizes[a:b], components[a:b], bitmaps[a:b], keys[a:b],
-                                   roving[a:b], here[a:b], nearest)
+                                   roving[a:b], first[a:b], within[a:b], nearest)
             if len(x):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))],
                                                  names=["a", "b"])
@@ -198,25 +198,40 @@ def _tiles(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.Reco
         yield from compare(pa.Table.from_batches(waiting))
 
 
-def _apart(members: DataFrame, components: DataFrame, sets: DataFrame, nearest: bool) -> DataFrame:
-    """Pairs ``(a, b)`` that share a key and may link, but lie in different components.
+def _dealt(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of keys with several components, dealt over tiles of two buckets each.
 
-    Of each key, the members in the component of the smallest are dealt over tiles, and
-    the others rove: they visit each tile.
+    The members in the component of a key's smallest need no comparison with each other;
+    the others rove.  Both are dealt into buckets of about ``TILE_ROWS``, the roving ones
+    first.  Each roving bucket meets every later bucket in a tile, and the rows within it
+    meet in the tile with the next one, so every pair is met once.
     """
     named = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    apart = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                      F.min_by("component", "doc_id").alias("home")).where("low < high"))
-    tiles = F.ceil(F.col("members") / TILE_ROWS).cast("int")
-    placed = (named.join(apart, "key").withColumn("roving", F.col("component") != F.col("home"))
-              .withColumn("own", F.pmod(F.hash("doc_id"), tiles))
-              .withColumn("tile", F.explode(F.when(F.col("roving"), F.sequence(F.lit(0), tiles - 1))
-                                            .otherwise(F.array("own"))))
-              .select("key", "tile", "doc_id", "n_shingles", "component", "roving",
-                      (F.col("own") == F.col("tile")).alias("here")))
-    return (placed.join(sets.select("doc_id", "bitmap", "keys"), "doc_id").repartition("key", "tile")
-            .sortWithinPartitions("key", "tile", "doc_id")
+    parts = named.groupBy("key", "component").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
+    apart = (parts.groupBy("key").agg(F.sum("rows").alias("all"), F.count("*").alias("parts"),
+                                      F.min_by(F.struct("component", "rows"), "least").alias("home"))
+             .where("parts > 1")
+             .select("key", F.col("home.component").alias("home"),
+                     F.ceil((F.col("all") - F.col("home.rows")) / TILE_ROWS).alias("rovers"),
+                     F.ceil(F.col("home.rows") / TILE_ROWS).alias("settled")))
+    roving, buckets = F.col("component") != F.col("home"), F.col("rovers") + F.col("settled")
+    place = F.hash("doc_id").cast("long")
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    return (named.join(apart, "key").withColumn("roving", roving)
+            .withColumn("own", F.when(F.col("roving"), F.pmod(place, "rovers"))
+                        .otherwise(F.col("rovers") + F.pmod(place, "settled")))
+            .withColumn("other", F.explode(F.sequence(
+                F.lit(0).cast("long"), F.when(F.col("roving"), buckets).otherwise(F.col("rovers")) - 1)))
+            .where("own <> other")
+            .select("key", (low * buckets + high).alias("tile"), "doc_id", "n_shingles", "component", "roving",
+                    (F.col("own") == low).alias("first"), (F.col("own") + 1 == F.col("other")).alias("within")))
+
+
+def _apart(members: DataFrame, components: DataFrame, sets: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs ``(a, b)`` that share a key and may link, but lie in different components."""
+    return (_dealt(members, components).join(sets.select("doc_id", "bitmap", "keys"), "doc_id")
+            .repartition("key", "tile").sortWithinPartitions("key", "tile", "doc_id")
             .mapInArrow(partial(_tiles, nearest=nearest), "a long, b long"))
 
 
