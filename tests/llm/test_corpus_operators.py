@@ -212,6 +212,15 @@ def test_secrets_and_linked_parts(spark):
     assert len(rows) == len(texts) and not any(rows[i] for i in range(4, len(texts)))
 
 
+def test_long_keys_link_on_both_sides(spark):
+    # All credentials here are made up for the test.
+    key, login = "k3" * 1600, "client_id=someone"
+    texts = [f"{key}{' ' * 20}{login}", f"{login}{' ' * 20}{key}", f"{key}{' ' * 200}{login}", f"{key}{' ' * 201}{login}",
+             f"{login}{' ' * 200}{key}", f"{login}{' ' * 201}{key}"]
+    found = {r.doc_id: [x.kind for x in r.found] for r in credentials.scan_secrets(documents(spark, texts)).collect()}
+    assert found == {0: ["key", "login"], 1: ["login", "key"], 2: ["key", "login"], 3: [], 4: ["login", "key"], 5: []}
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(8)
     parts = {"en": ["the", "with", "house", "thing"], "de": ["der", "und", "schön", "straße"],
