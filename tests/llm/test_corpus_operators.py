@@ -221,6 +221,14 @@ def test_long_keys_link_on_both_sides(spark):
     assert found == {0: ["key", "login"], 1: ["login", "key"], 2: ["key", "login"], 3: [], 4: ["login", "key"], 5: []}
 
 
+def test_addresses_link_with_their_own_secrets(spark):
+    # All credentials here are made up for the test.
+    texts = ["see https://host.example/x?token=abcdef123 now", f"https://host.example/{'long/' * 200}?token=abcdef123",
+             "https://host.example/a/long/path/to/some/article/of/2024", "password=https://host.example/x"]
+    found = {r.doc_id: [x.kind for x in r.found] for r in credentials.scan_secrets(documents(spark, texts)).collect()}
+    assert found == {0: ["endpoint", "assign"], 1: ["endpoint", "assign"], 2: [], 3: []}
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(8)
     parts = {"en": ["the", "with", "house", "thing"], "de": ["der", "und", "schön", "straße"],

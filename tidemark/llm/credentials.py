@@ -89,20 +89,27 @@ def link_parts(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
     cut into stretches of that length, and a span meets the spans whose surroundings
     reach into the stretch where it starts or ends.  Spans of a kind don't overlap, so a
     stretch holds a bounded number.
+
+    Overlapping spans don't link, since one string may match two kinds.  Only an address
+    links with a certain secret that starts inside it, such as a token in its query.
     """
     part = F.create_map(*(F.lit(x) for pair in PARTS.items() for x in pair))[F.col("kind")]
     parts = spans.withColumn("part", part)
-    weak = parts.where(F.col("kind").isin(*WEAK)).withColumn("stretch", F.explode(F.array_distinct(
-        F.array(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)))))
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
+    weak = parts.where(F.col("kind").isin(*WEAK)).withColumn("stretch", F.explode(
+        F.when(F.col("part") == "endpoint", F.sequence(first, last)).otherwise(F.array_distinct(F.array(first, last)))))
     near = parts.where("part <> 'endpoint'").select(
         "row_id", F.col("part").alias("other"), F.col("start").alias("from"), F.col("end").alias("to"),
+        F.col("kind").isin(*CERTAIN).alias("certain"),
         F.explode(F.sequence(F.floor(F.greatest(F.lit(0), F.col("start") - scope) / scope),
                              F.floor((F.col("end") + scope) / scope))).alias("stretch"))
     complements = F.when(F.col("part") == "secret", F.col("other") == "identifier").otherwise(F.col("other") == "secret")
     apart = F.greatest(F.col("from") - F.col("end"), F.col("start") - F.col("to"))
+    inside = ((F.col("part") == "endpoint") & F.col("certain")
+              & (F.col("from") > F.col("start")) & (F.col("from") < F.col("end")))
     linked = weak.alias("w").join(near.alias("n"), (F.col("w.row_id") == F.col("n.row_id"))
                                   & (F.col("w.stretch") == F.col("n.stretch")) & complements
-                                  & apart.between(0, scope), "left_semi")
+                                  & (apart.between(0, scope) | inside), "left_semi")
     return parts.where(F.col("kind").isin(*CERTAIN)).unionByName(linked.drop("stretch").distinct()).drop("part")
 
 
