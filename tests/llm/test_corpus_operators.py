@@ -158,6 +158,16 @@ def test_decontamination_finds_reordered_passages(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(2, len(texts)))
 
 
+def test_decontamination_of_texts_without_word_spaces(spark):
+    items = ["长江是亚洲最长的河流\uff0c全长约六千三百公里。", "富士山は日本で一番高いラーメンの山です", "กรุงเทพเป็นเมืองหลวงของประเทศไทย",
+             "one “two” three—four… five’s"]
+    texts = [f"前言{items[0].replace(chr(0xff0c), chr(10))}后记", f"さて、{items[1]}。", f"ก่อน{items[2]}หลัง", "One two, three four five's end",
+             "这是一段完全不同的文字", "五"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    leaks = {(r.doc_id, r.item_id): r.coverage for r in decontaminate.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert leaks == {(i, i): 1.0 for i in range(4)}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(300, 8)).astype(np.float32).tolist()

@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents by greedy string tiling.
 
-Words are runs of letters, digits and non-ASCII characters in lower case, so changed
-punctuation, line breaks and capitals don't hide a passage.
+Words are runs of letters and digits in lower case, so changed punctuation, line breaks
+and capitals don't hide a passage.  In scripts without spaces between words, such as
+Chinese, Japanese and Thai, each character is a word.
 
 1. Rolling hashes of five consecutive words (Karp-Rabin) are the seeds.  All seeds of
    the benchmark set bits in a filter of fixed size; documents keep the places of seeds
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.textbytes import PUNCTUATION, run_hashes, text_slices, utf8, word_bounds, word_hashes
@@ -31,6 +32,16 @@ from tidemark.sources.tables import read_table
 TILE_WORDS = 5
 COVERAGE = 0.5
 FILTER_BITS = 1 << 22
+#: Characters that are words of their own, and non-ASCII characters that separate words.
+_ALONE = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}&&[^\p{P}]]"
+_BETWEEN = r"[\p{P}\p{S}\p{Z}\x{200B}&&[^\x00-\x7F]]"
+
+
+def _spaced(text: Column) -> Column:
+    """The text in lower case, with spaces around words that only non-ASCII characters tell apart."""
+    lower = F.lower(text)
+    return F.when(F.octet_length(text) > F.length(text),
+                  F.regexp_replace(lower, rf"(?=[^\x00-\x7F])(?:({_ALONE})|{_BETWEEN})", " $1 ")).otherwise(lower)
 
 
 def _seeds(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -113,7 +124,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
                 [part.column("item_id"), pa.array(sizes, pa.int64()), pa.array(seeds, pa.list_(pa.int64()))],
                 names=["item_id", "item_words", "item_seeds"])
 
-    items = materialize(benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text")).distinct()
+    items = materialize(benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), _spaced(F.col("text")).alias("text")).distinct()
                         .mapInArrow(item_seeds, "item_id long, item_words long, item_seeds array<long>"), "items")
     item_of_seed = items.select("item_id", F.explode(F.array_distinct("item_seeds")).alias("seed"))
     in_benchmark = docs.sparkSession.sparkContext.broadcast(_seed_filter(item_of_seed))
@@ -132,7 +143,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
                     [part.column("doc_id").take(pa.array(rows)), pa.array(places, pa.list_(pa.int64())),
                      pa.array(seeds, pa.list_(pa.int64()))], names=["doc_id", "places", "seeds"])
 
-    hits = materialize(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
+    hits = materialize(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), _spaced(F.col("text")).alias("text"))
                        .mapInArrow(shared, "doc_id long, places array<long>, seeds array<long>"), "hits")
     pairs = (hits.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
              .join(item_of_seed, "seed").select("doc_id", "item_id").distinct())
