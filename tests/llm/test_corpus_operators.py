@@ -282,6 +282,12 @@ def test_mix_meets_targets(spark):
     assert mixed == {i: r.times for i, r in plan.items() if r.times}
 
 
+def test_few_rows_of_low_quality_share_a_bin(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit("12 34 !? 56").alias("text"))
+    bins = mixing._with_key(docs).groupBy("__bin").count()
+    assert bins.agg(F.max("count")).first()[0] <= 5
+
+
 def test_shards_are_even_and_stable(spark, scratch):
     names = [f"s{i}" for i in range(7)]
     owners = Counter(sharding.fill_slots(names, 1009))

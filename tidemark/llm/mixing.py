@@ -19,6 +19,7 @@ from tidemark.sources.tables import read_table
 
 MOST_PASSES = 3
 BINS = 4096
+LEAST_QUALITY = 0.1
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -30,7 +31,7 @@ def word_count(text: Column) -> Column:
 def text_quality(text: Column) -> Column:
     """A weight from 0.1 to 1: the share of letters and spaces in the text, squared."""
     plain = F.try_divide(F.length(F.regexp_replace(text, r"[!-@\[-`{-~]+", "")), F.length(text))
-    return F.greatest(F.lit(0.1), F.coalesce(plain * plain, F.lit(0.0)))
+    return F.greatest(F.lit(LEAST_QUALITY), F.coalesce(plain * plain, F.lit(0.0)))
 
 
 def source_targets(sizes: DataFrame, most_passes: int = MOST_PASSES) -> DataFrame:
@@ -58,12 +59,16 @@ def source_targets(sizes: DataFrame, most_passes: int = MOST_PASSES) -> DataFram
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row's word count ``__size``, exponential key ``__key`` and its ``__bin``."""
+    """``docs`` with each row's word count ``__size``, exponential key ``__key`` and its ``__bin``.
+
+    There are ``BINS`` squared bins.  They are even for the lowest quality, and for any
+    other hold at most ten times as much.
+    """
     identity = F.xxhash64(F.col("doc_id"), F.col("text"))
     uniform = (F.pmod(F.xxhash64(identity, F.lit(9)), F.lit(1 << 53)) + 0.5) / float(1 << 53)
     return (docs.withColumn("__size", word_count(F.col("text")))
             .withColumn("__key", -F.log(uniform) / text_quality(F.col("text")))
-            .withColumn("__bin", F.floor((1 - F.exp(-F.col("__key"))) * BINS).cast("int")))
+            .withColumn("__bin", F.floor((1 - F.exp(-LEAST_QUALITY * F.col("__key"))) * BINS * BINS).cast("int")))
 
 
 def _per_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -72,25 +77,40 @@ def _per_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFr
     return left.join(other, F.col("source").eqNullSafe(F.col("__other")), how).drop("__other")
 
 
+def _end_bins(bins: DataFrame, budgets: DataFrame) -> DataFrame:
+    """``budgets`` with the bin in which each ends, and the words ``before`` it.
+
+    ``bins`` has ``source, bin, bin_size``; ``budgets`` has the words before a source's
+    first bin as ``before``.
+    """
+    until = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.col("before") + F.col("after") - F.col("bin_size")
+    end = F.min(F.when(F.col("before") + F.col("after") > F.col("rest"),
+                       F.struct(F.col("bin").alias("end_bin"), start.alias("before"))))
+    kept = ["source", "source_size", "target", "passes", "rest"]
+    return (_per_source(bins.withColumn("after", F.sum("bin_size").over(until)), budgets)
+            .groupBy(*kept).agg(end.alias("end")).select(*kept, "end.*"))
+
+
 def source_budgets(rows: DataFrame, most_passes: int = MOST_PASSES) -> DataFrame:
     """One row per source: its size, target, complete passes, and where the last pass ends.
 
     ``rows`` has ``doc_id, source, __size, __key, __bin``.  The last pass takes all
     rows of the bins before ``end_bin``, and those of ``end_bin`` up to ``last`` in the
-    order of ``__key, doc_id``.
+    order of ``__key, doc_id``.  It is found among groups of ``BINS`` bins, then among
+    the bins of one group, so that few rows need an order.
     """
-    bins = materialize(rows.groupBy("source", "__bin").agg(F.sum("__size").alias("bin_size")), "mix-bins")
+    group = F.floor(F.col("__bin") / BINS).cast("int")
+    bins = materialize(rows.groupBy("source", group.alias("bin")).agg(F.sum("__size").alias("bin_size")), "mix-bins")
     sizes = bins.groupBy("source").agg(F.sum("bin_size").alias("source_size"))
     targets = source_targets(sizes, most_passes).withColumn(
         "passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    ).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
-    until = Window.partitionBy("source").orderBy("__bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = bins.withColumn("after", F.sum("bin_size").over(until))
-    end = F.min(F.when(F.col("after") > F.col("rest"),
-                       F.struct(F.col("__bin").alias("end_bin"), (F.col("after") - F.col("bin_size")).alias("before"))))
-    ends = materialize(_per_source(after, targets)
-                       .groupBy("source", "source_size", "target", "passes", "rest").agg(end.alias("end"))
-                       .select("source", "source_size", "target", "passes", "rest", "end.*"), "mix-ends")
+    ).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")).withColumn("before", F.lit(0).cast("long"))
+    groups = materialize(_end_bins(bins, targets), "mix-groups")
+    finer = (_per_source(rows, groups.select("source", "end_bin")).where(group == F.col("end_bin"))
+             .groupBy("source", F.col("__bin").alias("bin")).agg(F.sum("__size").alias("bin_size")))
+    ends = materialize(_end_bins(finer, groups.drop("end_bin"))
+                       .unionByName(groups.where("end_bin is null")), "mix-ends")
 
     peers = Window.partitionBy("source").orderBy("__key", "doc_id")  # rows alike are taken together
     middle = F.col("before") + F.sum("__size").over(peers) - F.col("__size") / 2
