@@ -18,7 +18,7 @@ from tidemark.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents whose language can't be determined, such as texts without letters."""
+    """Set each document's language; leave out those without one, such as texts without letters."""
     return keep_identified(docs)
 
 

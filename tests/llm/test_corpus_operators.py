@@ -251,7 +251,9 @@ def test_languages_of_unseen_texts(spark):
     assert sum(right) >= 235
     assert [(found[i].lang_pred, found[i].score) for i in (240, 241)] == [("und", 0.0)] * 2
     assert found[242].lang_pred == "en"
-    assert language.keep_identified(docs).columns == docs.columns
+    kept = language.keep_identified(docs)
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: r.lang_pred for i, r in found.items() if r.lang_pred != "und"}
 
 
 def test_mix_meets_targets(spark):

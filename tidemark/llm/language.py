@@ -189,8 +189,12 @@ def fit_held_out(docs: DataFrame) -> LanguageModel:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs (doc_id, text, lang, ...)`` without the rows whose language can't be determined."""
-    return identify(docs, fit_held_out(docs)).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """``docs (doc_id, text, lang, ...)`` with the predicted language as ``lang``.
+
+    Rows whose language can't be determined are left out.
+    """
+    return (identify(docs, fit_held_out(docs)).where(F.col("lang_pred") != UNDETERMINED)
+            .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
