@@ -94,7 +94,12 @@ def _order_statistics(values: DataFrame, ranks: list[int], n: int, accuracy: int
 def exact_quantiles(df: DataFrame, column: str, probabilities, accuracy: int = 10_000) -> list[float | None]:
     """Exact quantiles by linear interpolation at ``p * (n - 1)`` between sorted
     non-NULL values, computed without gathering the column in one place."""
-    values = materialize(df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull()), "values")
+    return _quantiles(materialize(df.select(F.col(column).cast("double").alias("v")), "values"), probabilities, accuracy)
+
+
+def _quantiles(stored: DataFrame, probabilities, accuracy: int = 10_000) -> list[float | None]:
+    """Exact quantiles of the stored column ``v``."""
+    values = stored.where(F.col("v").isNotNull())
     n = values.count()
     if n == 0:
         return [None for _ in probabilities]
@@ -112,11 +117,13 @@ def describe_column(df: DataFrame, column: str) -> DataFrame:
     """One row: count, null_count, mean, std (sample), min, quartiles, max.
 
     Quartiles interpolate linearly at ``p * (n - 1)`` between sorted non-NULL
-    values and are exact (see :func:`exact_quantiles`).
+    values and are exact (see :func:`exact_quantiles`).  The column is computed once
+    and stored; all figures come from there.
     """
-    c = F.col(column)
-    q25, q50, q75 = exact_quantiles(df, column, [0.25, 0.5, 0.75])
-    stats = df.agg(
+    stored = materialize(df.select(F.col(column).cast("double").alias("v")), "values")
+    c = F.col("v")
+    q25, q50, q75 = _quantiles(stored, [0.25, 0.5, 0.75])
+    stats = stored.agg(
         F.count(c).alias("count"),
         F.count_if(c.isNull()).alias("null_count"),
         F.avg(c).alias("mean"),

@@ -324,7 +324,8 @@ def factor_information_coefficient(spark: SparkSession, data_dir: str) -> DataFr
 
 def walk_forward_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear return model on factor ranks, trained on 30 days and scored on the next 10."""
-    return research.walk_forward_model(_panel(spark, data_dir, FUNDING))
+    plan = _plan(spark, data_dir, FUNDING)
+    return research.walk_forward_model(plan.panel, bounds=plan.bounds)
 
 
 # Backtests ------------------------------------------------------------------
@@ -386,14 +387,15 @@ def crossover_portfolio_equity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """90-day train / 30-day test rolling folds with panel row counts."""
-    return strategy.walk_forward_folds(_panel(spark, data_dir), train_days=90, test_days=30)
+    plan = _plan(spark, data_dir)
+    return strategy.walk_forward_folds(plan.panel, train_days=90, test_days=30, bounds=plan.bounds)
 
 
 def walk_forward_crossover_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised Sharpe of the crossover portfolio in each fold's test window."""
-    panel = _panel(spark, data_dir)
-    folds = strategy.walk_forward_folds(panel, train_days=90, test_days=30)
-    portfolio = strategy.portfolio_equity(strategy.sma_crossover(panel))
+    plan = _plan(spark, data_dir)
+    folds = strategy.fold_windows(spark, plan.bounds, train_days=90, test_days=30)
+    portfolio = strategy.portfolio_equity(strategy.sma_crossover(plan.panel))
     return strategy.fold_sharpe(portfolio, folds, "port_ret")
 
 

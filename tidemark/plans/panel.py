@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.operators.grid import merge_on_grid
+from tidemark.operators.grid import HOUR, merge_on_grid
 from tidemark.operators.quality import ohlc_quality
 from tidemark.operators.timeseries import (
     forward_fill, forward_return, next_value, trailing_return, with_activity,
@@ -35,8 +35,13 @@ from tidemark.sources.universe import limit_universe
 DEFAULT_START = dt.datetime(2022, 1, 1, tzinfo=UTC)
 BUILD_VERSION = "1.10"
 
-_VALUES = ["open", "high", "low", "close", "volume", "quote_volume", "has_candle",
-           "funding_rate", "mark_price", "open_interest"]
+PANEL_VALUES = ["open", "high", "low", "close", "volume", "quote_volume", "has_candle",
+                "funding_rate", "mark_price", "open_interest"]
+
+
+def grid_end(end_date: dt.date) -> dt.datetime:
+    """Exclusive end of the grid: 23:00 UTC of ``end_date``."""
+    return dt.datetime(end_date.year, end_date.month, end_date.day, 23, tzinfo=UTC)
 
 
 @dataclass
@@ -45,14 +50,24 @@ class PanelPlan:
 
     panel: DataFrame
     requested: DataFrame
+    kept: DataFrame
     start: dt.datetime
     end_date: dt.date
     max_symbols: int | None
 
     @property
     def grid_end(self) -> dt.datetime:
-        """Exclusive end of the grid: 23:00 UTC of ``end_date``."""
-        return dt.datetime(self.end_date.year, self.end_date.month, self.end_date.day, 23, tzinfo=UTC)
+        """Exclusive end of the grid."""
+        return grid_end(self.end_date)
+
+    @property
+    def bounds(self) -> tuple[dt.datetime | None, dt.datetime | None]:
+        """The panel's first and last hour, None for an empty panel.
+
+        The panel is dense, so its symbols and parameters tell; it is not run.
+        """
+        last = self.grid_end - HOUR
+        return (self.start, last) if self.start <= last and self.kept.take(1) else (None, None)
 
 
 def latest_candle_date(feeds: DataFrame, requested: DataFrame | None = None) -> dt.date | None:
@@ -71,6 +86,12 @@ def kept_symbols(requested: DataFrame, feeds: DataFrame) -> DataFrame:
     return requested.join(with_candles, "symbol", "left_semi")
 
 
+def hourly_values(feeds: DataFrame) -> DataFrame:
+    """``symbol, timestamp`` and the values that the panel takes from each hour."""
+    return hourly_feeds(feeds).select("symbol", "timestamp", "candle.*", "has_candle",
+                                      "funding_rate", "mark_price", "open_interest")
+
+
 def plan_panel(feeds: DataFrame, universe: DataFrame, start=DEFAULT_START, end_date=None,
                max_symbols: int | None = None, fill_funding: bool = True,
                partitions: int | None = None, keep_paid_funding: bool = False,
@@ -92,20 +113,20 @@ def plan_panel(feeds: DataFrame, universe: DataFrame, start=DEFAULT_START, end_d
         end_date = latest_candle_date(feeds, requested) or start_ts.date()
     end_day = utc_date(end_date)
     kept = kept_symbols(requested, feeds)
-    hourly = hourly_feeds(feeds).select(
-        "symbol", "timestamp", "candle.*", F.col("has_candle"),
-        "funding_rate", "mark_price", "open_interest")
-    plan = PanelPlan(panel=None, requested=requested, start=start_ts, end_date=end_day,
+    plan = PanelPlan(panel=None, requested=requested, kept=kept, start=start_ts, end_date=end_day,
                      max_symbols=max_symbols)
-    merged = merge_on_grid(kept, hourly, start_ts, plan.grid_end, _VALUES, partitions)
+    merged = merge_on_grid(kept, hourly_values(feeds), start_ts, plan.grid_end, PANEL_VALUES, partitions)
     plan.panel = finish_panel(merged, fill_funding=fill_funding, keep_paid_funding=keep_paid_funding,
                               keep_quote_volume=keep_quote_volume)
     return plan
 
 
 def finish_panel(merged: DataFrame, fill_funding: bool = True, keep_paid_funding: bool = False,
-                 keep_quote_volume: bool = False) -> DataFrame:
-    """Derive the published columns from grid-aligned feed values."""
+                 keep_quote_volume: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Derive the published columns from grid-aligned feed values.
+
+    Columns of ``merged`` named in ``keep`` follow them unchanged.
+    """
     funding = forward_fill("funding_rate") if fill_funding else F.col("funding_rate")
     filled = merged.select(
         "symbol", "timestamp", "open", "high", "low", "close", "volume", "quote_volume", "has_candle",
@@ -113,6 +134,7 @@ def finish_panel(merged: DataFrame, fill_funding: bool = True, keep_paid_funding
         funding.alias("funding_rate"),
         forward_fill("mark_price").alias("mark_price"),
         forward_fill("open_interest").alias("open_interest"),
+        *keep,
     )
     derived = with_activity(filled).select(
         "*",
@@ -127,4 +149,4 @@ def finish_panel(merged: DataFrame, fill_funding: bool = True, keep_paid_funding
         columns.append(F.col("paid_funding_rate"))
     if keep_quote_volume:
         columns.append(F.col("quote_volume"))
-    return derived.select(*columns)
+    return derived.select(*columns, *keep)

@@ -36,7 +36,7 @@ from tidemark.schemas import PANEL_SCHEMA
 from tidemark.session import UTC, materialize, utc_date, utc_datetime
 from tidemark.sources import store
 from tidemark.sources.archives import path_symbol
-from tidemark.sources.feeds import CANDLE, quarantine
+from tidemark.sources.feeds import quarantine
 from tidemark.sources.universe import limit_universe
 
 
@@ -82,18 +82,16 @@ def refresh_panel(spark: SparkSession, archives: DataFrame, universe: DataFrame,
         current, store.read_side_table(spark, root, previous, "inputs"), prev_panel), "unchanged")
     changed = current.join(unchanged, "symbol", "left_anti")
 
+    feeds = ingest_feeds(_archives_of(archives, changed))
     if end_date is None:
-        new_candles = ingest_feeds(_archives_of(archives, changed.where("requested")), [CANDLE], keep=False)
         kept = unchanged.where("requested").agg(F.max("latest_candle").alias("t")).first()["t"]
-        days = [latest_candle_date(new_candles), utc_date(kept) if kept is not None else None]
+        days = [latest_candle_date(feeds, changed.where("requested").select("symbol")), utc_date(kept) if kept is not None else None]
         end_day = max((day for day in days if day is not None), default=start_ts.date())
     else:
         end_day = utc_date(end_date)
-    if version == BUILD_VERSION and prev_start == start_ts.date() and prev_end == end_day:
-        feeds = ingest_feeds(_archives_of(archives, changed))
-    else:
+    if version != BUILD_VERSION or prev_start != start_ts.date() or prev_end != end_day:
+        feeds = feeds.unionByName(ingest_feeds(_archives_of(archives, unchanged)))
         unchanged, changed = unchanged.limit(0), current
-        feeds = ingest_feeds(archives)
 
     rebuilt = plan_panel(feeds, changed.where("requested"), start=start_ts, end_date=end_day)
     reused = unchanged.where("requested").select("symbol")
@@ -111,7 +109,7 @@ def refresh_panel(spark: SparkSession, archives: DataFrame, universe: DataFrame,
                               start_ts, end_day, built)
     store.write_manifest(manifest, root, name)
     dimension_path, dimension_error = publish_dimension(snapshot, exchange_info, requested, root, built)
-    plan = PanelPlan(panel=snapshot, requested=requested, start=start_ts, end_date=end_day,
+    plan = PanelPlan(panel=snapshot, requested=requested, kept=snapshot.select("symbol").distinct(), start=start_ts, end_date=end_day,
                      max_symbols=max_symbols)
     return BuildResult(root=root, name=name, plan=plan, feeds=feeds, manifest=manifest,
                        dimension_path=dimension_path, dimension_error=dimension_error, reused=reused)

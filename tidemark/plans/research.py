@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.operators.timeseries import forward_return
 from tidemark.plans.factors import factor_ranks, momentum, smoothed_funding
-from tidemark.plans.strategy import walk_forward_folds
+from tidemark.plans.strategy import fold_windows, panel_bounds
 from tidemark.session import materialize
 
 TIE = 1e-12
@@ -74,16 +74,16 @@ def _in_folds(samples: DataFrame, folds: DataFrame, first, train_days: int, test
     return spread.join(folds, "fold_id")
 
 
-def walk_forward_model(panel: DataFrame, train_days: int = 30, test_days: int = 10) -> DataFrame:
+def walk_forward_model(panel: DataFrame, train_days: int = 30, test_days: int = 10, bounds=None) -> DataFrame:
     """Per fold: least-squares coefficients of the next hour's return on the ranks of
     momentum and funding, and their R2 over the test window against the train mean.
 
     The last train hour is left out, because its return reaches into the test window.
     Coefficients come from variances and covariances that Spark merges across tasks;
-    they are NULL when constant or collinear ranks don't determine them.
+    they are NULL when constant or collinear ranks don't determine them.  ``bounds`` is
+    the panel's first and last hour; without it, the panel is run once more to find them.
     """
-    folds = materialize(walk_forward_folds(panel, train_days, test_days)
-                        .select("fold_id", "train_start", "test_start", "test_end"), "folds")
+    folds = fold_windows(panel.sparkSession, bounds or panel_bounds(panel), train_days, test_days).withColumn("fold_id", F.col("fold_id").cast("int"))
     samples = materialize(
         factor_ranks(panel, keep=("fwd_ret_1h",))
         .select("timestamp", F.col("mom_rank").alias("m"), F.col("funding_rank").alias("f"),

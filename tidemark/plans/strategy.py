@@ -146,8 +146,23 @@ def _block_days(train_days: int, test_days: int) -> int:
     return math.gcd(train_days, test_days)
 
 
-def walk_forward_folds(panel: DataFrame, train_days: int = 90, test_days: int = 30,
-                       first=None, last=None) -> DataFrame:
+def panel_bounds(panel: DataFrame) -> tuple:
+    """The panel's first and last hour, None for an empty one; this runs the panel once."""
+    return tuple(panel.agg(F.min("timestamp"), F.max("timestamp")).first())
+
+
+def fold_windows(spark, bounds, train_days: int, test_days: int) -> DataFrame:
+    """``fold_id, train_start, test_start, test_end`` of all folds between the first and last
+    hour in ``bounds`` (two None: no hours), without reading any panel."""
+    count = 0
+    if bounds[0] is not None:
+        first, last = map(utc_datetime, bounds)
+        spare = last + dt.timedelta(hours=1) - first - dt.timedelta(days=train_days + test_days)
+        count = max(spare // dt.timedelta(days=test_days) + 1, 0)
+    return fold_table(spark, utc_datetime(bounds[0]) if count else None, count, train_days, test_days)
+
+
+def walk_forward_folds(panel: DataFrame, train_days: int = 90, test_days: int = 30, bounds=None) -> DataFrame:
     """Rolling train/test windows over the panel's history with row counts.
 
     Fold ``k`` trains on ``[T0 + k*test, T0 + k*test + train)`` and tests on the
@@ -155,12 +170,14 @@ def walk_forward_folds(panel: DataFrame, train_days: int = 90, test_days: int =
     last hour plus one).  Rows are counted without a range join: the history is
     cut into blocks of ``gcd(train, test)`` days, rows are counted per block, and
     each block's count is credited to the folds whose windows contain it.
+
+    ``bounds`` is the panel's first and last hour.  Without it, the panel is run once
+    more to find them.
     """
-    bounds = panel.agg(F.min("timestamp").alias("t0"), F.max("timestamp").alias("t_last")).first()
-    if bounds["t0"] is None:
+    bounds = bounds or panel_bounds(panel)
+    if bounds[0] is None:
         return _empty_folds(panel)
-    t0 = utc_datetime(first if first is not None else bounds["t0"])
-    t1 = utc_datetime(last if last is not None else bounds["t_last"]) + dt.timedelta(hours=1)
+    t0, t1 = utc_datetime(bounds[0]), utc_datetime(bounds[1]) + dt.timedelta(hours=1)
     g = _block_days(train_days, test_days)
     step, n_train, n_test = test_days // g, train_days // g, test_days // g
     span_blocks = (t1 - t0) / dt.timedelta(days=g)

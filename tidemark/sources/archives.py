@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from tidemark.schemas import ARCHIVE_FILE_SCHEMA
 
+#: CSV text takes about so many times the size of its ZIP file.
+TEXT_RATIO = 6
+TASK_BYTES = 128 << 20
 FEEDS = ("klines", "markPrice", "fundingRate", "openInterest")
 
 
@@ -81,6 +84,14 @@ def text_lines(text: F.Column) -> F.Column:
             .otherwise(parts))
 
 
+def scan_tasks(archives: DataFrame) -> int:
+    """How many tasks decompress ``archives``: one per ``TASK_BYTES`` of text, and at
+    least one per core where there are as many files.  Reads file lengths only."""
+    total = archives.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("size")).first()
+    by_size = -(-int(total["size"]) * TEXT_RATIO // TASK_BYTES)
+    return max(by_size, min(archives.sparkSession.sparkContext.defaultParallelism, total["files"]), 1)
+
+
 def scan_archive_files(archives: DataFrame, feeds=None, spread: bool = True) -> DataFrame:
     """One row per non-empty ``.zip`` archive, decompressed.
 
@@ -91,15 +102,17 @@ def scan_archive_files(archives: DataFrame, feeds=None, spread: bool = True) ->
 
     With ``spread``, archives are first dealt over tasks by ``file_id``, one
     exchange of the compressed bytes, so a store that lies in a few large files
-    is still decompressed by all cores.  A store of many files of even size can
-    do without.
+    is still decompressed by all cores.  Their number follows the size that the
+    texts will have (see :func:`scan_tasks`) and is fixed, as adaptive execution would
+    merge tasks by their small compressed size.  A store of many files of even size
+    can do without.
     """
     wanted = archives.where((F.col("length") > 0) & F.col("path").endswith(".zip"))
     if feeds is not None:
         wanted = wanted.where(path_feed(F.col("path")).isin(list(feeds)))
-    wanted = wanted.select("file_id", "path", "modified_at", "content")
+    wanted_files, wanted = wanted, wanted.select("file_id", "path", "modified_at", "content")
     if spread:
-        wanted = wanted.repartition("file_id")
+        wanted = wanted.repartition(scan_tasks(wanted_files), "file_id")
     inflated = wanted.mapInArrow(_inflater(), ARCHIVE_FILE_SCHEMA)
     return inflated.select(
         "file_id", "path",
