@@ -7,7 +7,9 @@ Chinese, Japanese and Thai, each character is a word.
 1. Rolling hashes of five consecutive words (Karp-Rabin) are the seeds.  All seeds of
    the benchmark set bits in a filter of fixed size; documents keep the places of seeds
    that pass it.
-2. A join on the seed's hash gives the pairs of document and item that share text.
+2. A join on the seed's hash gives the pairs of document and item that share text.  Seeds
+   that many items share, such as those of a common prompt, are left out of this join as
+   far as a leak can't consist of them alone.
 3. For each pair, the longest run of common seeds that touches no word already covered
    is marked as a tile, again and again until none is left.  Tiles may lie in any order,
    so reordered passages count in full.
@@ -97,6 +99,26 @@ def greedy_tiles(text: np.ndarray, places: np.ndarray, item: np.ndarray) -> list
     return tiles
 
 
+def telling_seeds(seeds: np.ndarray, shared_by: np.ndarray, item_words: int, coverage: float) -> np.ndarray:
+    """The distinct seeds of an item of which every leak has at least one.
+
+    ``seeds`` holds the seed at each word, and ``shared_by`` how many items have it.  The
+    most common seeds are left out while the words under them are too few for a leak.
+    """
+    covered = np.zeros(item_words, bool)
+    kept = []
+    distinct, first = np.unique(seeds, return_index=True)
+    for i in np.argsort(-shared_by[first], kind="stable"):
+        under = covered.copy()
+        for place in np.flatnonzero(seeds == distinct[i]):
+            under[place:place + TILE_WORDS] = True
+        if shared_by[first[i]] > 1 and under.sum() < coverage * item_words:
+            covered = under
+        else:
+            kept.append(distinct[i])
+    return np.array(kept, np.int64)
+
+
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with the bits of all benchmark seeds set."""
     bit = F.pmod(F.col("seed"), F.lit(FILTER_BITS))
@@ -143,10 +165,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
                     [part.column("doc_id").take(pa.array(rows)), pa.array(places, pa.list_(pa.int64())),
                      pa.array(seeds, pa.list_(pa.int64()))], names=["doc_id", "places", "seeds"])
 
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            kept = []
+            for x in rows:
+                places = sorted(x["places"], key=lambda place: place["at"])
+                seeds, shared_by = (np.array([place[name] for place in places], np.int64) for name in ("seed", "shared_by"))
+                kept.append(telling_seeds(seeds, shared_by, x["item_words"], coverage))
+            yield pa.RecordBatch.from_arrays([batch.column("item_id"), pa.array(kept, pa.list_(pa.int64()))],
+                                             names=["item_id", "seeds"])
+
+    shared_by = item_of_seed.groupBy("seed").agg(F.count_distinct("item_id").alias("shared_by"))
+    telling = (items.select("item_id", "item_words", F.posexplode("item_seeds").alias("at", "seed")).join(shared_by, "seed")
+               .groupBy("item_id", "item_words").agg(F.collect_list(F.struct("at", "seed", "shared_by")).alias("places"))
+               .mapInArrow(tell, "item_id long, seeds array<long>").select("item_id", F.explode("seeds").alias("seed")))
+
     hits = materialize(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), _spaced(F.col("text")).alias("text"))
                        .mapInArrow(shared, "doc_id long, places array<long>, seeds array<long>"), "hits")
     pairs = (hits.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
-             .join(item_of_seed, "seed").select("doc_id", "item_id").distinct())
+             .join(telling, "seed").select("doc_id", "item_id").distinct())
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -92,8 +92,11 @@ class LanguageModel:
     def predict(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's language, and how sure it is, from 0 to 1.
 
-        The certainty is a logistic function of the smallest margin on the way.
+        The certainty is a logistic function of the smallest margin on the way.  Without
+        any language learned, all rows are undetermined.
         """
+        if not self.families:
+            return np.full(len(shares), UNDETERMINED, object), np.zeros(len(shares))
         margins = shares @ self.family_weights[:, :-1].T + self.family_weights[:, -1]
         chosen = margins.argmax(axis=1)
         in_order = np.sort(margins, axis=1)
@@ -123,12 +126,12 @@ def fit_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS,
 
     At most ``documents`` rows are used, chosen by a hash of ``doc_id``, in equal
     numbers per language as far as there are any.  Rows without text or language are
-    left out.
+    left out; without any other row the model knows no language.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     sizes = {x["lang"]: x["count"] for x in usable.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn a language from")
+        return LanguageModel((), np.zeros((0, DIMENSIONS + 1), np.float32), {}, {})
     each = max(1, documents // len(sizes))
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 1.2 * each / n))))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / float(1 << 30)
@@ -137,26 +140,29 @@ def fit_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS,
         for part in text_slices(batches):
             shares = trigram_shares(part.column("text")).astype(np.float16)
             yield pa.RecordBatch.from_arrays(
-                [part.column("lang"), pa.array([x.tobytes() for x in shares], pa.binary())], names=["lang", "shares"])
+                [part.column("place"), part.column("lang"), pa.array([x.tobytes() for x in shares], pa.binary())],
+                names=["place", "lang", "shares"])
 
-    sample = (usable.where(draw < F.element_at(share, F.col("lang"))).select("lang", "text")
-              .mapInArrow(features, "lang string, shares binary").limit(2 * documents).toArrow())
+    sample = (usable.where(draw < F.element_at(share, F.col("lang")))
+              .select(F.xxhash64("doc_id", "text").alias("place"), "lang", "text")
+              .mapInArrow(features, "place long, lang string, shares binary").limit(2 * documents).toArrow())
     langs = np.array(sample.column("lang").to_pylist(), object)
     width = 2 * DIMENSIONS
     shares = sample.column("shares").cast(pa.binary(width)).combine_chunks()
     rows = np.frombuffer(shares.buffers()[1], np.float16, len(langs) * DIMENSIONS, shares.offset * width)
     rows = rows.reshape(len(langs), DIMENSIONS)
+    in_order = np.argsort(sample.column("place").to_numpy(), kind="stable")  # however the rows arrived
     names = sorted(set(langs))
     family = {x: families.get(x, x) for x in names}
     groups = {f: tuple(x for x in names if family[x] == f) for f in sorted(set(family.values()))}
     of = np.array([family[x] for x in langs], object)
 
     def pair(a: str, b: str) -> np.ndarray:
-        members = np.flatnonzero((langs == a) | (langs == b))
+        members = in_order[(langs[in_order] == a) | (langs[in_order] == b)]
         return fit_svm(rows, members, langs[members] == a)
 
     return LanguageModel(
-        tuple(groups), np.stack([fit_svm(rows, np.arange(len(rows)), of == f) for f in groups]), groups,
+        tuple(groups), np.stack([fit_svm(rows, in_order, of[in_order] == f) for f in groups]), groups,
         {(a, b): pair(a, b) for group in groups.values() for a, b in combinations(group, 2)})
 
 
@@ -191,9 +197,13 @@ def fit_held_out(docs: DataFrame) -> LanguageModel:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs (doc_id, text, lang, ...)`` with the predicted language as ``lang``.
 
-    Rows whose language can't be determined are left out.
+    Rows whose text has no letter are left out.  Without any labelled text to learn from,
+    the others keep their language.
     """
-    return (identify(docs, fit_held_out(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    model = fit_held_out(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return (identify(docs, model).where(F.col("lang_pred") != UNDETERMINED)
             .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
 
 

@@ -97,7 +97,7 @@ def source_budgets(rows: DataFrame, most_passes: int = MOST_PASSES) -> DataFrame
 
     ``rows`` has ``doc_id, source, __size, __key, __bin``.  The last pass takes all
     rows of the bins before ``end_bin``, and those of ``end_bin`` up to ``last`` in the
-    order of ``__key, doc_id``.  It is found among groups of ``BINS`` bins, then among
+    order of ``__key, doc_id``.  ``moved`` is a row that changes sides.  The end is found among groups of ``BINS`` bins, then among
     the bins of one group, so that few rows need an order.
     """
     group = F.floor(F.col("__bin") / BINS).cast("int")
@@ -117,17 +117,38 @@ def source_budgets(rows: DataFrame, most_passes: int = MOST_PASSES) -> DataFrame
     last = (_per_source(rows, ends).where("__bin = end_bin")
             .withColumn("taken", middle <= F.col("rest")).where("taken")
             .groupBy("source").agg(F.max(F.struct("__key", "doc_id")).alias("last")))
-    return materialize(_per_source(ends, last, "left").drop("rest", "before"), "mix-budgets")
+    budgets = materialize(_per_source(ends, last, "left").drop("before"), "mix-ends")
+
+    # Whole documents leave a gap; the one document that closes it best changes sides.
+    placed = _with_budget(rows, budgets).withColumn("__within", _within())
+    gaps = placed.groupBy("source").agg((F.max("__budget.rest") - F.sum(
+        F.when(F.col("__within"), F.col("__size")).otherwise(0))).alias("gap"))
+    left_over = F.abs(F.col("gap") - F.when(F.col("__within"), -F.col("__size")).otherwise(F.col("__size")))
+    moved = (_per_source(placed.where("__size > 0 and __budget.rest > 0"), gaps).withColumn("__left", left_over)
+             .where(F.col("__left") < F.abs("gap"))
+             .groupBy("source").agg(F.min(F.struct("__left", "__key", "doc_id")).alias("moved"))
+             .select("source", F.struct("moved.__key", "moved.doc_id").alias("moved")))
+    return materialize(_per_source(budgets, moved, "left").drop("rest"), "mix-budgets")
+
+
+def _with_budget(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+    """``rows`` with their source's budget as ``__budget``."""
+    budget = budgets.select("source", F.struct(*(x for x in budgets.columns if x != "source")).alias("__budget"))
+    return _per_source(rows, budget, "left")
+
+
+def _within() -> Column:
+    """Whether the last pass over a row's source reaches the row."""
+    place = F.struct("__key", "doc_id")
+    return F.coalesce((F.col("__bin") < F.col("__budget.end_bin")) | (
+        (F.col("__bin") == F.col("__budget.end_bin")) & (place <= F.col("__budget.last"))), F.lit(False))
 
 
 def _with_times(rows: DataFrame, budgets: DataFrame, most_passes: int) -> DataFrame:
     """``rows`` with their source's budget as ``__budget`` and how often each enters the mix as ``__times``."""
-    budget = budgets.select("source", F.struct(*(x for x in budgets.columns if x != "source")).alias("__budget"))
-    place = F.struct("__key", "doc_id")
-    within = (F.col("__bin") < F.col("__budget.end_bin")) | (
-        (F.col("__bin") == F.col("__budget.end_bin")) & (place <= F.col("__budget.last")))
-    times = F.least(F.lit(most_passes), F.col("__budget.passes") + F.when(within, 1).otherwise(0))
-    return _per_source(rows, budget, "left").withColumn(
+    moved = F.coalesce(F.struct("__key", "doc_id") == F.col("__budget.moved"), F.lit(False))
+    times = F.least(F.lit(most_passes), F.col("__budget.passes") + F.when(_within() != moved, 1).otherwise(0))
+    return _with_budget(rows, budgets).withColumn(
         "__times", F.when(F.col("__size") == 0, 1).otherwise(times).cast("int"))
 
 
@@ -141,7 +162,7 @@ def plan_mix(docs: DataFrame, most_passes: int = MOST_PASSES) -> DataFrame:
     Returns ``doc_id, size, source_size, target, taken, times`` with
     ``taken = times * size``, one row per input row.  Documents stay whole, so a
     source's taken words differ from its target by at most half of the document at
-    which its budget ends.  Rows without words have size 0 and are kept once.  Rows
+    which its budget ends, and by less if adding or leaving out one other document helps.  Rows without words have size 0 and are kept once.  Rows
     alike in ``doc_id`` and text are taken together.  A null source is a source.
     """
     rows = _sized(docs)

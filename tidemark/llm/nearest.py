@@ -29,7 +29,6 @@ SCALE = 256
 SAMPLE = 4096
 BRANCHES, LEAVES = 6, 32
 BLOCK_ROWS, GROUP_QUERIES = 4096, 512
-_LARGEST = 2.0 ** 19  # keeps inner products of up to 2,048 components exact, also when ranked
 
 
 def scaled(vectors: pa.Array, width: int) -> np.ndarray:
@@ -37,7 +36,7 @@ def scaled(vectors: pa.Array, width: int) -> np.ndarray:
     values = np.floor(vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * SCALE)
     lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
     rows = np.zeros((len(vectors), width))
-    rows[np.arange(width) < lengths[:, None]] = np.clip(values, -_LARGEST, _LARGEST)
+    rows[np.arange(width) < lengths[:, None]] = values
     return rows
 
 
@@ -58,16 +57,18 @@ def nearest_point(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
 def best_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Places of each query's ``k`` best scores; ``ids`` ascend, and of equal scores the first wins."""
     width = len(ids)
+    if len(scores) and width > k and np.abs(scores).max() >= 2.0 ** 62 / width:  # too large to carry the place
+        return np.argsort(-scores, axis=1, kind="stable")[:, :k]
     order = scores.astype(np.int64) * width - np.arange(width)
     return np.argpartition(-order, k - 1, axis=1)[:, :k] if width > k else np.tile(np.arange(width), (len(scores), 1))
 
 
-def _usable(vector: Column) -> tuple[Column, Column]:
-    return F.size(vector) > 0, F.forall(
+def _finite(vector: Column) -> Column:
+    return F.forall(
         vector, lambda x: F.coalesce((x > float("-inf")) & (x < float("inf")) & ~F.isnan(x), F.lit(False)))
 
 
-def _pack(rows: DataFrame, node: str, most: int, width: int) -> DataFrame:
+def _pack(rows: DataFrame, node: str, most: int, width: int, kind: type) -> DataFrame:
     """Rows of a leaf as blocks: ``node, leaf, branch, ids, vectors, centre, radius``.
 
     A leaf is dealt over as many blocks as its size asks for, by a hash of the id.
@@ -82,7 +83,7 @@ def _pack(rows: DataFrame, node: str, most: int, width: int) -> DataFrame:
             for i in range(batch.num_rows):
                 members = batch.column("rows")[i].values
                 ids = members.field("vec_id").to_numpy()
-                vectors = np.frombuffer(b"".join(members.field("vector").to_pylist()), np.float32).reshape(-1, width)
+                vectors = np.frombuffer(b"".join(members.field("vector").to_pylist()), kind).reshape(-1, width)
                 centre = vectors.mean(axis=0, dtype=np.float64)
                 radius = float(np.linalg.norm(vectors - centre, axis=1).max())
                 leaf, branch, block = (batch.column(x)[i].as_py() for x in ("leaf", "branch", "block"))
@@ -95,15 +96,17 @@ def _pack(rows: DataFrame, node: str, most: int, width: int) -> DataFrame:
         pack, f"{node} long, leaf int, branch int, ids binary, vectors binary, centre array<double>, radius double"), node)
 
 
-def _search(pairs: DataFrame, groups: DataFrame, blocks: DataFrame, k: int, width: int) -> DataFrame:
+def _search(pairs: DataFrame, groups: DataFrame, blocks: DataFrame, k: int, width: int, kind: type) -> DataFrame:
     """The ``k`` best rows of each block for each query of its group, for ``pairs (query_node, data_node)``."""
+    exact = np.int64 if kind is np.int64 else np.float64
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 x = batch.slice(i, 1).to_pylist()[0]
                 queries, ids = np.frombuffer(x["query_ids"], np.int64), np.frombuffer(x["ids"], np.int64)
-                a = np.frombuffer(x["query_vectors"], np.float32).reshape(-1, width).astype(np.float64)
-                scores = a @ np.frombuffer(x["vectors"], np.float32).reshape(-1, width).T.astype(np.float64)
+                a, b = (np.frombuffer(x[name], kind).reshape(-1, width).astype(exact) for name in ("query_vectors", "vectors"))
+                scores = a @ b.T
                 best = best_rows(scores, ids, k + 1)  # one more, as the query itself may be among them
                 query = np.repeat(queries, best.shape[1])
                 found, score = ids[best.ravel()], np.take_along_axis(scores, best, axis=1).ravel().astype(np.int64)
@@ -132,17 +135,23 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` has ``vec_id long`` and ``embedding``, an array of numbers, which are
     scaled to ``floor(256 * x)``.  ``is_query`` marks the rows that are queries.  Of
     equal scores the smaller ``vec_id`` comes first; with fewer other rows, all are
-    returned.  Rows with a null id take no part, nor do vectors that are null, empty or
-    hold a null or non-finite component.  Vectors of different length are compared on
+    returned.  Rows with a null id take no part, nor do vectors that are null or
+    hold a null or non-finite component; an empty vector scores 0.  Vectors of different length are compared on
     the components that both have.  Of rows that repeat a ``vec_id``, one takes part.
+    Components so large that a score might not fit a long raise an error.
     """
     spark = vectors.sparkSession
-    filled, finite = _usable(F.col("embedding"))
-    rows = (vectors.where(F.col("vec_id").isNotNull() & filled & finite)
+    rows = (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & _finite(F.col("embedding")))
             .select(F.col("vec_id").cast("long"), "embedding", is_query.alias("is_query")))
-    width = rows.agg(F.max(F.size("embedding"))).first()[0]
+    size = F.transform("embedding", lambda x: F.abs(x.cast("double")))
+    width, largest = rows.agg(F.max(F.size("embedding")), F.max(F.array_max(size))).first()
     if width is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    width, largest = max(width, 1), (largest or 0.0) * SCALE + 1
+    if largest ** 2 * width >= 2.0 ** 62:
+        raise ValueError(f"scores of components up to {largest / SCALE:g} don't fit a long")
+    # Floating-point products are exact up to 2 ** 53, and 32-bit components up to 2 ** 24.
+    kind = np.float32 if largest < 2 ** 24 and largest ** 2 * width < 2 ** 53 else np.int64
     sample = (rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
               .column("embedding").combine_chunks())
     leaves = farthest_first(scaled(sample, width), LEAVES)
@@ -156,16 +165,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("vec_id"), batch.column("is_query"), pa.array(leaf, pa.int32()),
                      pa.array(branch_of[leaf], pa.int32()),
-                     pa.array([x.tobytes() for x in whole.astype(np.float32)], pa.binary())],
+                     pa.array([x.tobytes() for x in whole.astype(kind)], pa.binary())],
                     names=["vec_id", "is_query", "leaf", "branch", "vector"])
 
     placed = materialize(rows.mapInArrow(
         place, "vec_id long, is_query boolean, leaf int, branch int, vector binary").dropDuplicates(["vec_id"]), "placed")
-    blocks = _pack(placed, "data_node", BLOCK_ROWS, width)
-    groups = _pack(placed.where("is_query"), "query_node", GROUP_QUERIES, width)
+    blocks = _pack(placed, "data_node", BLOCK_ROWS, width, kind)
+    groups = _pack(placed.where("is_query"), "query_node", GROUP_QUERIES, width, kind)
 
     own = _search(groups.select("query_node", "leaf").join(blocks.select("data_node", "leaf"), "leaf")
-                  .select("query_node", "data_node"), groups, blocks, k, width)
+                  .select("query_node", "data_node"), groups, blocks, k, width, kind)
     reached = (_ranked(own, k).groupBy("query_node", "query_id")
                .agg(F.when(F.count("*") == k, F.min("score")).alias("worst"))
                .groupBy("query_node").agg(F.when(F.count("worst") == F.count("*"), F.min("worst")).alias("worst")))
@@ -186,7 +195,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     branches = descending.join(reach, "branch").where(promising).drop("centre", "radius")
     pairs = (branches.join(blocks.select("data_node", "leaf", "branch", "centre", "radius"), "branch")
              .where(promising & (F.col("leaf") != F.col("query_leaf"))).select("query_node", "data_node"))
-    found = own.union(_search(pairs, groups, blocks, k, width))
+    found = own.union(_search(pairs, groups, blocks, k, width, kind))
     return _ranked(found, k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 

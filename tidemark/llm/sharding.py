@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.session import scratch_root
 from tidemark.sources.tables import read_table
@@ -64,20 +65,19 @@ def assign_shards(docs: DataFrame, shards: Sequence[str] = SHARDS, key: str = "d
     return placed.drop("__slot").withColumnRenamed("__shard", "shard")
 
 
-def write_shards(docs: DataFrame, path: str, shards: Sequence[str] = SHARDS, files_per_shard: int = 4) -> None:
+def write_shards(docs: DataFrame, path: str, shards: Sequence[str] = SHARDS) -> None:
     """Write whole rows to a new folder ``path`` with one subfolder per shard.
 
-    A shard's rows are spread over ``files_per_shard`` tasks, so that no task holds
-    a whole shard.
+    Adaptive execution splits a shard over as many tasks as its measured size asks for
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each) and merges small ones.
     """
-    spread = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(files_per_shard))
-    (assign_shards(docs, shards).repartition("shard", spread)
-     .write.partitionBy("shard").parquet(path))
+    assign_shards(docs, shards).hint("rebalance", F.col("shard")).write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to 64 shards; return each document's ``doc_id, shard, n_bytes`` from them."""
     path = scratch_root(spark, "shards")
-    write_shards(read_table(spark, data_dir, "documents"), path)
-    return spark.read.parquet(path).select(
+    docs = read_table(spark, data_dir, "documents")
+    write_shards(docs, path)
+    return spark.read.schema(StructType([*docs.schema, StructField("shard", StringType())])).parquet(path).select(
         "doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
