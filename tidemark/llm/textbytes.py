@@ -21,7 +21,8 @@ SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 #: Everything but ASCII letters, digits and non-ASCII bytes separates words.
 PUNCTUATION = np.array([not (chr(b).isalnum() or b >= 128) for b in range(256)])
 
-_codes = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+_exact = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+_codes = _exact.copy()
 _codes[65:91] = _codes[97:123]  # A-Z count as a-z
 
 
@@ -78,8 +79,8 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray,
     return starts, np.flatnonzero(finishes) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, with A-Z read as a-z."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, cased: bool = False) -> np.ndarray:
+    """A 64-bit hash of each word, with A-Z read as a-z unless ``cased``."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     lengths = ends - starts
@@ -87,7 +88,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     ahead = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     within = np.arange(int(lengths.sum())) - np.repeat(ahead, lengths)
     letters = data[within + np.repeat(starts, lengths)]
-    return mix(np.add.reduceat(_codes[letters] * powers[within], ahead))
+    return mix(np.add.reduceat((_exact if cased else _codes)[letters] * powers[within], ahead))
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -18,7 +18,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,31 +27,58 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.textbytes import text_slices
+from tidemark.llm.textbytes import text_slices, utf8, word_bounds, word_hashes
 from tidemark.session import scratch_root
 from tidemark.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
 SEGMENT_TOKENS = 1 << 20
-#: A worker remembers so many words, and so many word parts, at about 200 bytes each.
-CACHED_WORDS, CACHED_PARTS = 500_000, 1_000_000
+#: A worker remembers up to twice so many words, and word parts, at about 200 bytes each.
+CACHED_WORDS, CACHED_PARTS = 400_000, 400_000
 _BLOCK_BITS = 512
 
-#: Words of Latin letters, digits and ASCII marks other than apostrophes, and the parts
-#: into which the tokenizer splits them.
-_PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:-@\[-`{-~]+")
-_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
+#: Plain words have only Latin letters, digits and ASCII marks other than apostrophes, and
+#: hold no special token.
+_NOT_PLAIN = re.compile(r"[^A-Za-zÀ-ÖØ-öø-ÿ0-9!-&(-/:-@\[-`{-~]|<\|").search
+#: The parts into which the tokenizer splits plain words, and the breaks between words.
+_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9\n]|[!-&(-/:-@\[-`{-~]+")
+#: Stands between the ids of two words; ids are smaller.
+_BREAK = b"\xff\xff\xff\xff"
 #: Byte-level vocabularies write these bytes as characters from U+0100 on.
 _SHIFTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(_SHIFTED)}
 
 
+class Memory(dict):
+    """A dictionary of bounded size that keeps what was used lately.
+
+    When it is full, its entries become the older ones, and those older still are
+    forgotten.  :meth:`missing` brings used older entries back.
+    """
+
+    def __init__(self, size: int):
+        super().__init__()
+        self._size, self._older = size, {}
+
+    def missing(self, keys: Iterable) -> list:
+        """The keys that are not remembered."""
+        if len(self) > self._size:
+            self._older = dict(self)
+            self.clear()
+        unseen = [key for key in keys if key not in self]
+        if not self._older:
+            return unseen
+        self.update((key, self._older[key]) for key in unseen if key in self._older)
+        return [key for key in unseen if key not in self]
+
+
 class WordEncoder:
     """Token ids of whole texts, remembering the ids of words already seen.
 
     It serves tokenizers that drop white space and never join words across it, so
-    a text's ids are those of its words.  Plain words go straight to the model of
-    the tokenizers library; all others pass its whole normalising and splitting.
+    a text's ids are those of its words.  All new plain words of many texts are split
+    together, and their parts go straight to the model of the tokenizers library; all
+    others pass its whole normalising and splitting.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -59,34 +86,49 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._model = self._tokenizer.model
-        self._known: dict[bytes, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._words, self._parts = Memory(CACHED_WORDS), Memory(CACHED_PARTS)
 
     def _part(self, part: str) -> bytes:
-        ids = self._parts.get(part)
-        if ids is None:
-            letters = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
-            ids = self._parts[part] = array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
-        return ids
-
-    def _ids(self, word: bytes) -> bytes:
-        text = word.decode()
-        if _PLAIN_WORD.fullmatch(text) and "<|" not in text:
-            return b"".join(map(self._part, _PARTS.findall(text.lower())))
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        words = text.encode().split()
-        known = self._known
-        for word in set(words).difference(known):
-            known[word] = self._ids(word)
-        ids = b"".join(map(known.__getitem__, words))
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        if len(self._parts) > CACHED_PARTS:
-            self._parts.clear()
-        return ids
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array("I", [token.id for token in self._model.tokenize(part)]).tobytes()
+
+    def _learn(self, codes: list[int], words: list[bytes]) -> None:
+        texts = b"\n".join(words).decode().split("\n")
+        odd = {i for i, text in enumerate(texts) if _NOT_PLAIN(text)}
+        for i in odd:
+            self._words[codes[i]] = array("I", self._tokenizer.encode(texts[i], add_special_tokens=False).ids).tobytes()
+        if odd:
+            codes = [code for i, code in enumerate(codes) if i not in odd]
+            texts = [text for i, text in enumerate(texts) if i not in odd]
+        if codes:
+            parts = _PARTS.findall("\n".join(texts).lower())
+            for part in self._parts.missing(set(parts)):
+                self._parts[part] = _BREAK if part == "\n" else self._part(part)
+            ids = b"".join(map(self._parts.__getitem__, parts)).split(_BREAK)
+            self._words.update(zip(codes, ids, strict=True))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where each text starts (one more than texts).
+
+        A null text has no ids.  Words are told apart by a 64-bit hash, and each distinct
+        word of the texts is looked up once.
+        """
+        data, offsets = utf8(texts)
+        starts, ends, first = word_bounds(data, offsets)
+        codes, at, word = np.unique(word_hashes(data, starts, ends, cased=True), return_index=True, return_inverse=True)
+        keys = codes.tolist()
+        missing = self._words.missing(keys)
+        if missing:
+            at = at[np.searchsorted(codes, np.array(missing, np.uint64))]
+            content = data.tobytes()
+            self._learn(missing, [content[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+        found = list(map(self._words.__getitem__, keys))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        lengths = sizes[word]
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat((np.cumsum(sizes) - sizes)[word] - before[:-1], lengths) + np.arange(before[-1])
+        return np.frombuffer(b"".join(found), "<u4")[places], before[first]
 
 
 @lru_cache(maxsize=1)
@@ -169,10 +211,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str,
                  ("levels", binaries), ("bitmaps", binaries), ("ranks", binaries)]))
 
         for rows in text_slices(batches):
-            for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist(),
-                                    strict=True):
+            tokens, starts = encoder.encode(rows.column("text"))
+            for doc_id, a, b in zip(rows.column("doc_id").to_pylist(), starts[:-1], starts[1:], strict=True):
                 ids.append(doc_id)
-                texts.append(encoder.encode(text or "") + end)
+                texts.append(tokens[a:b].tobytes() + end)
                 size += len(texts[-1]) // 4
                 if size >= SEGMENT_TOKENS:
                     yield segment()
