@@ -34,7 +34,9 @@ from tidemark.sources.tables import read_table
 END_OF_DOCUMENT = 2
 SEGMENT_TOKENS = 1 << 20
 #: A worker remembers up to twice so many words, and word parts, at about 200 bytes each.
-CACHED_WORDS, CACHED_PARTS = 400_000, 400_000
+CACHED_WORDS, CACHED_PARTS = 150_000, 100_000
+#: Text encoded at once.
+ENCODED_BYTES = 2 << 20
 _BLOCK_BITS = 512
 
 #: Plain words have only Latin letters, digits and ASCII marks other than apostrophes, and
@@ -210,7 +212,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str,
                  ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int64())),
                  ("levels", binaries), ("bitmaps", binaries), ("ranks", binaries)]))
 
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, limit=ENCODED_BYTES):
             tokens, starts = encoder.encode(rows.column("text"))
             for doc_id, a, b in zip(rows.column("doc_id").to_pylist(), starts[:-1], starts[1:], strict=True):
                 ids.append(doc_id)
