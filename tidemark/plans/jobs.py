@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import quality
 from tidemark.operators.timeseries import log_return
-from tidemark.plans import factors, reports, research, strategy
+from tidemark.plans import factors, market, reports, research, strategy
 from tidemark.plans.build import build_panel, ingest_feeds
 from tidemark.plans.conflicts import archive_conflicts
 from tidemark.plans.panel import plan_panel
@@ -399,6 +399,32 @@ def walk_forward_crossover_sharpe(spark: SparkSession, data_dir: str) -> DataFra
     return strategy.fold_sharpe(portfolio, folds, "port_ret")
 
 
+def crossover_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving-average windows chosen on 30 days and scored on the next 10, fold by fold."""
+    plan = _plan(spark, data_dir)
+    return research.crossover_search(strategy.gap_filled_inputs(quality.fill_gaps(plan.panel)), plan.bounds)
+
+
+def strategy_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, Sharpe ratio and drawdowns of all strategies and the equal-weight market."""
+    panel = materialize(_plan(spark, data_dir, FUNDING, keep_paid_funding=True).panel, "panel")
+    return market.scoreboard(market.strategy_returns(panel))
+
+
+# The market -------------------------------------------------------------------
+
+def open_interest_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly market index weighted by the open interest at the end of the day before."""
+    plan = _plan(spark, data_dir, OPEN_INTEREST)
+    return market.open_interest_index(plan.panel, plan.bounds[0])
+
+
+def listing_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average returns of new symbols in the week after their first trade."""
+    plan = _plan(spark, data_dir, OPEN_INTEREST)
+    return market.listing_event_study(plan.panel, plan.bounds[0])
+
+
 # Condensed views -------------------------------------------------------------
 
 def panel_coverage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

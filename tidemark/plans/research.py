@@ -6,14 +6,17 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tidemark.operators.timeseries import forward_return
+from tidemark.operators.aggregates import sharpe
+from tidemark.operators.timeseries import forward_return, with_window_sums
 from tidemark.plans.factors import factor_ranks, momentum, smoothed_funding
-from tidemark.plans.strategy import fold_windows, panel_bounds
+from tidemark.plans.strategy import crossover_side, fold_windows, panel_bounds
 from tidemark.session import materialize
 
 TIE = 1e-12
 HORIZONS = (1, 8, 24)
 FACTORS = ("mom_24h", "avg_funding_8h")
+FAST_HOURS, SLOW_HOURS = (12, 24, 48), (72, 168, 336)
+SHARPE_TIE = 1e-9
 
 
 def _with_tied_ranks(rows: DataFrame, value: str, keys: list[str], out: str) -> DataFrame:
@@ -118,3 +121,39 @@ def walk_forward_model(panel: DataFrame, train_days: int = 30, test_days: int =
         "fold_id", F.coalesce("train_samples", F.lit(0)).cast("bigint").alias("train_samples"),
         F.coalesce("test_samples", F.lit(0)).cast("bigint").alias("test_samples"),
         "intercept", "mom_coef", "funding_coef", "test_r2")
+
+
+def crossover_search(prices: DataFrame, bounds, fast: tuple[int, ...] = FAST_HOURS, slow: tuple[int, ...] = SLOW_HOURS,
+                     train_days: int = 30, test_days: int = 10) -> DataFrame:
+    """Per fold, the crossover windows of the best Sharpe ratio over the train hours, and
+    that choice's ratio over the test hours.
+
+    ``prices`` holds ``symbol, timestamp, close, fwd_ret_1h`` and ``bounds`` their first
+    and last hour.  All pairs of windows come from one pass over the prices.  The last
+    train hour is left out, because its return reaches into the test window.  Ratios
+    within 1e-9 tie, and the shorter windows win.
+    """
+    pairs = [(a, b) for a in fast for b in slow]
+    sums = with_window_sums(prices, "close", {f"sum_{n}": n for n in sorted({*fast, *slow})})
+    hourly = sums.groupBy("timestamp").agg(*[
+        F.avg(F.when(F.col(f"sum_{b}").isNotNull(), crossover_side(f"sum_{a}", f"sum_{b}", a, b) * F.col("fwd_ret_1h")))
+        .alias(f"ret_{a}_{b}") for a, b in pairs])
+    returns = hourly.select("timestamp", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("fast_hours"), F.lit(b).alias("slow_hours"), F.col(f"ret_{a}_{b}").alias("ret"))
+        for a, b in pairs])))
+    folds = fold_windows(prices.sparkSession, bounds, train_days, test_days).withColumn("fold_id", F.col("fold_id").cast("int"))
+    time = F.col("timestamp")
+    in_train = (time >= F.col("train_start")) & (time < F.col("test_start") - F.expr("INTERVAL 1 HOUR"))
+    in_test = (time >= F.col("test_start")) & (time < F.col("test_end"))
+    placed = _in_folds(returns, folds, bounds[0], train_days, test_days).select(
+        "fold_id", "fast_hours", "slow_hours", F.when(in_train, F.col("ret")).alias("train"),
+        F.when(in_test, F.col("ret")).alias("test"))
+    scores = placed.groupBy("fold_id", "fast_hours", "slow_hours").agg(
+        sharpe("train").alias("train_sharpe"), F.count("test").alias("test_hours"), sharpe("test").alias("test_sharpe"))
+    best = F.max("train_sharpe").over(Window.partitionBy("fold_id"))
+    first = F.row_number().over(Window.partitionBy("fold_id").orderBy("fast_hours", "slow_hours"))
+    chosen = (scores.withColumn("best", best).where(F.col("train_sharpe") >= F.col("best") - SHARPE_TIE)
+              .withColumn("place", first).where("place = 1"))
+    return folds.select("fold_id", "test_start").join(chosen, "fold_id", "left").select(
+        "fold_id", "test_start", "fast_hours", "slow_hours", "train_sharpe",
+        F.coalesce("test_hours", F.lit(0)).cast("bigint").alias("test_hours"), "test_sharpe")

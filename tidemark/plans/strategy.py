@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tidemark.functions.ranking import average_rank_fraction, quantile_position
 from tidemark.operators.aggregates import running_total, sharpe
@@ -74,6 +74,15 @@ def with_funding_carry(panel: DataFrame, payments: int = 3) -> DataFrame:
     return latest.withColumn("carry", known["_mean"]).drop("_payment", "_mean")
 
 
+def crossover_side(fast_sum: str, slow_sum: str, fast: int, slow: int) -> Column:
+    """1 where the fast mean is above the slow one, -1 below, 0 where equal or unknown.
+
+    The means are compared by their exact window sums.
+    """
+    side = F.sign(F.col(fast_sum) * F.lit(slow).cast("decimal(5,0)") - F.col(slow_sum) * F.lit(fast).cast("decimal(5,0)"))
+    return F.coalesce(side.cast("double"), F.lit(0.0))
+
+
 def sma_crossover(panel: DataFrame, fast: int = 24, slow: int = 168) -> DataFrame:
     """Per-symbol crossover positions, returns and compounded growth.
 
@@ -87,12 +96,9 @@ def sma_crossover(panel: DataFrame, fast: int = 24, slow: int = 168) -> DataFram
         "symbol", "timestamp", "close", "fwd_ret_1h",
         (F.col("_fast").cast("double") / fast).alias("sma_fast"),
         (F.col("_slow").cast("double") / slow).alias("sma_slow"),
-        F.sign(F.col("_fast") * F.lit(slow).cast("decimal(5,0)")
-               - F.col("_slow") * F.lit(fast).cast("decimal(5,0)")).alias("_side"))
-    target = F.coalesce(F.col("_side").cast("double"), F.lit(0.0))
-    kept = means.where(F.col("sma_slow").isNotNull()).select(
-        "*", target.alias("target_position"))
-    returns = kept.drop("_side").withColumn("strategy_ret", F.col("target_position") * F.col("fwd_ret_1h"))
+        crossover_side("_fast", "_slow", fast, slow).alias("target_position"))
+    kept = means.where(F.col("sma_slow").isNotNull())
+    returns = kept.withColumn("strategy_ret", F.col("target_position") * F.col("fwd_ret_1h"))
     return returns.select(
         "symbol", "timestamp", "close", "sma_fast", "sma_slow", "target_position", "strategy_ret",
         running_product("strategy_ret").alias("strategy_growth"),
