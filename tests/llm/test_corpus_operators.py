@@ -184,6 +184,36 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest.top_k(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_in_a_deep_tree(spark):
+    """Clusters of different size, outliers and a vector with very many copies."""
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(12, 6)) * 5
+    vectors = centres[rng.integers(0, 12, 3000) ** 2 % 12] + rng.normal(size=(3000, 6)) * rng.choice([0.01, 0.3], (3000, 1))
+    vectors[1000:2000], vectors[5] = vectors[0], 90.0
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = np.floor(256 * vectors).astype(np.int64)
+    expected = []
+    for i in range(0, 3000, 20):
+        scores = whole @ whole[i]
+        best = [j for j in np.lexsort((np.arange(3000), -scores)) if j != i][:5]
+        expected += [(i, rank, j, scores[j]) for rank, j in enumerate(best, 1)]
+    found = nearest.top_k(frame, F.col("vec_id") % 20 == 0, block_rows=50, group_queries=10).collect()
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_tree_splits_until_leaves_fit():
+    rows = np.random.default_rng(9).normal(size=(4000, 6))
+    radii = []
+    for number in (4000, 40_000):
+        tree = nearest.fit_tree(rows, number, 1000)
+        leaves = tree.leaf_of(rows)
+        assert np.bincount(leaves).max() * number / len(rows) <= 1000 and not tree.children[leaves].any()
+        radii.append(np.linalg.norm(rows - tree.points[leaves], axis=1).mean())
+    assert radii[1] < radii[0]
+    parts = nearest.split_rows(np.concatenate([rows, np.zeros((500, 6))]), 90)
+    assert max(map(len, parts)) <= 90 and sorted(np.concatenate(parts)) == list(range(4500))
+
+
 def test_toxicity_ignores_swapped_identities():
     rng = random.Random(7)
     texts, toxic = [], []
