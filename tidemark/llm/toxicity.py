@@ -6,6 +6,9 @@ of labelled texts.  Of each text that names a group of people, a second version
 another group of the same kind instead, and the training penalises differences between
 the two scores.  So neutral mentions of a group don't raise a score even where the
 labelled texts suggest it.
+
+Texts stay on the cluster.  The driver gets one count per feature, and per text the
+chosen features that it has, whatever the length of the texts.
 """
 
 from __future__ import annotations
@@ -16,10 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.textbytes import PUNCTUATION, text_slices, utf8, word_bounds, word_hashes
+from tidemark.session import materialize
 from tidemark.sources.tables import read_table
 
 TRAINING_TEXTS = 8_000
@@ -28,6 +33,7 @@ SWAP_PENALTY = 10.0
 _BUCKETS = 1 << 18
 _BEGINNINGS = (5, 6, 7, 8)
 _LEVELS = (1, 2, 4)
+_SIZE = _BUCKETS * len(_LEVELS)
 
 #: Terms for groups of people; a term is swapped for the next one of its line.
 IDENTITY_TERMS = (
@@ -41,9 +47,9 @@ IDENTITY_TERMS = (
 
 
 def swap_identities(text: str, terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> str:
-    """The text in lower case with each identity term replaced by the next of its line."""
+    """A lower-case text with each identity term replaced by the next of its line."""
     following = {a: b for line in terms for a, b in zip(line, [*line[1:], line[0]], strict=True)}
-    return re.sub(r"\w+", lambda found: following.get(found[0], found[0]), text.lower())
+    return re.sub(r"\w+", lambda found: following.get(found[0], found[0]), text)
 
 
 def features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -76,18 +82,6 @@ def features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndar
     return pairs // (_BUCKETS * len(_LEVELS)), pairs % (_BUCKETS * len(_LEVELS))
 
 
-def _in_parts(texts: Sequence[str], most: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
-    """The texts in lower case in parts of bounded size, each with the number of its first text."""
-    first, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > most:
-            yield first, pa.array([x.lower() for x in texts[first:i]], pa.large_string())
-            first, size = i, 0
-        size += len(text)
-    if first < len(texts):
-        yield first, pa.array([x.lower() for x in texts[first:]], pa.large_string())
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weights of the chosen features and an offset."""
@@ -98,76 +92,108 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """A score from 0 to 1 for each lower-case text."""
-        table = np.zeros(_BUCKETS * len(_LEVELS))
+        table = np.zeros(_SIZE)
         table[self.chosen] = self.weights
         rows, found = features(texts, table.reshape(-1, len(_LEVELS)).any(axis=1))
         total = np.bincount(rows, weights=table[found], minlength=len(texts)) + self.offset
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def fit_toxicity(texts: Sequence[str], toxic: np.ndarray, most: int = FEATURES,
-                 swap_penalty: float = SWAP_PENALTY) -> ToxicityModel:
-    """Train on texts in memory; ``toxic`` marks those with label 1.
-
-    The features that separate the classes best are chosen first, by the difference of
-    their shares in units of its standard error.
-    """
-    toxic = np.asarray(toxic, bool)
-    number = len(texts)
-    if not number or toxic.all() or not toxic.any():
-        share = (toxic.sum() + 0.5) / (number + 1) if number else 0.0
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))) if share else -30.0)
-    size = _BUCKETS * len(_LEVELS)
-    ones, everything = np.zeros(size), np.zeros(size)
-    for first, part in _in_parts(texts):
-        rows, found = features(part)
-        everything += np.bincount(found, minlength=size)
-        ones += np.bincount(found[toxic[first + rows]], minlength=size)
-    zeros, ones = (everything - ones) / (~toxic).sum(), ones / toxic.sum()
-    error = np.sqrt((ones + zeros + 0.01) / toxic.sum())
-    chosen = np.sort(np.argsort(-np.abs(ones - zeros) / error, kind="stable")[:most])
+def _class_counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """In how many toxic texts and in how many texts of ``rows (text, toxic)`` each feature occurs."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ones, everything = np.zeros(_SIZE, np.int64), np.zeros(_SIZE, np.int64)
+        for part in text_slices(batches):
+            row, found = features(part.column("text"))
+            toxic = part.column("toxic").to_numpy(zero_copy_only=False)
+            everything += np.bincount(found, minlength=_SIZE)
+            ones += np.bincount(found[toxic[row]], minlength=_SIZE)
+        seen = np.flatnonzero(everything)
+        yield pa.RecordBatch.from_pydict({"feature": seen, "ones": ones[seen], "everything": everything[seen]})
+
+    found = (rows.select("text", "toxic").mapInArrow(count, "feature long, ones long, everything long")
+             .groupBy("feature").agg(F.sum("ones").alias("ones"), F.sum("everything").alias("everything")).toArrow())
+    counts = np.zeros((2, _SIZE))
+    counts[:, found.column("feature").to_numpy()] = found.column("ones").to_numpy(), found.column("everything").to_numpy()
+    return counts[0], counts[1]
+
+
+def _chosen_features(rows: DataFrame, chosen: np.ndarray) -> pa.Table:
+    """``doc_id, toxic, own, swapped``: places in ``chosen`` of each text's features, and of
+    those after its identity terms are swapped, NULL for a text without such terms."""
     wanted = np.zeros(_BUCKETS, bool)
     wanted[chosen // len(_LEVELS)] = True
 
-    def matrix(texts: Sequence[str]) -> np.ndarray:
-        dense = np.zeros((len(texts), len(chosen) + 1))
-        dense[:, -1] = 1
-        for first, part in _in_parts(texts):
-            rows, found = features(part, wanted)
-            place = np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)
-            hit = chosen[place] == found
-            dense[first + rows[hit], place[hit]] = 1
-        return dense
-
-    x = matrix(texts)
-    gap = np.zeros((0, x.shape[1]))
-    swapped = {i: y for i, text in enumerate(texts) if (y := swap_identities(text)) != text.lower()}
-    if swapped:
-        gap = x[list(swapped)] - matrix(list(swapped.values()))
+    def places(texts: pa.Array) -> pa.ListArray:
+        row, found = features(texts, wanted)
+        place = np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)
+        hit = chosen[place] == found
+        ends = np.searchsorted(row[hit], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place[hit], pa.int32()))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            texts = part.column("text").to_pylist()
+            swapped = [swap_identities(text) for text in texts]
+            same = pa.array([a == b for a, b in zip(texts, swapped, strict=True)])
+            other = places(pa.array(swapped, pa.large_string()))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("toxic"), places(part.column("text")),
+                 pc.if_else(same, pa.scalar(None, other.type), other)], names=["doc_id", "toxic", "own", "swapped"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("doc_id", "text", "toxic").mapInArrow(
+        mark, f"doc_id {kind}, toxic boolean, own array<int>, swapped array<int>").toArrow().sort_by("doc_id")
+
+
+def _matrix(places: pa.Array, width: int) -> np.ndarray:
+    """A row per list with 1 at its places, and a last column of ones."""
+    dense = np.zeros((len(places), width + 1))
+    dense[:, -1] = 1
+    dense[np.repeat(np.arange(len(places)), places.value_lengths().to_numpy()), places.flatten().to_numpy()] = 1
+    return dense
+
+
+def _constant_model(toxic: int, texts: int) -> ToxicityModel:
+    share = (toxic + 0.5) / (texts + 1)
+    return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))) if texts else -30.0)
+
+
+def train(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS, most: int = FEATURES,
+          swap_penalty: float = SWAP_PENALTY) -> ToxicityModel:
+    """Train on at most ``texts`` rows of ``labels (doc_id, toxic)``, chosen by a hash of ``doc_id``.
+
+    Rows without label or text are left out.  The sample is small by its parameter, so
+    it is broadcast to the texts.  The ``most`` features that separate the classes best
+    are chosen first, by the difference of their shares in units of its standard error.
+    """
+    sample = (labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic") == 1)
+              .toDF("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(texts))
+    rows = materialize(docs.where("text is not null").select("doc_id", F.lower("text").alias("text"))
+                       .join(F.broadcast(sample), "doc_id").repartition("doc_id"), "labelled")
+    number, toxic = rows.agg(F.count("*"), F.count_if("toxic")).first()
+    if toxic in (0, number):
+        return _constant_model(toxic, number)
+    ones, everything = _class_counts(rows)
+    zeros, ones = (everything - ones) / (number - toxic), ones / toxic
+    error = np.sqrt((ones + zeros + 0.01) / toxic)
+    chosen = np.sort(np.argsort(-np.abs(ones - zeros) / error, kind="stable")[:most])
+    found = _chosen_features(rows, chosen).combine_chunks()
+    own, swapped = (found.column(name).combine_chunks() for name in ("own", "swapped"))
+    x, y = _matrix(own, len(chosen)), found.column("toxic").to_numpy()
+    named = swapped.is_valid()
+    gap = _matrix(own.filter(named), len(chosen)) - _matrix(swapped.filter(named), len(chosen))
     ridge = np.full(x.shape[1], 1.0)
     ridge[-1] = 1e-6
     constant = np.diag(ridge) + swap_penalty * gap.T @ gap
     weights = np.zeros(x.shape[1])
     for _ in range(12):  # Newton steps
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - toxic) + constant @ weights
+        slope = x.T @ (p - y) + constant @ weights
         weights -= np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + constant, slope)
     return ToxicityModel(chosen, weights[:-1], float(weights[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Train on at most ``texts`` rows of ``labels (doc_id, toxic)``, chosen by a hash of ``doc_id``.
-
-    Rows without label or text are left out.  The sample is small by its parameter, so
-    it is broadcast to the texts.
-    """
-    sample = (labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(texts))
-    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    found = rows.select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
-    return fit_toxicity(found.column("text").to_pylist(), found.column("toxic").to_numpy() == 1)
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score`` of every row of ``docs (doc_id, text, ...)``.
 
