@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,7 +216,25 @@ def test_tree_splits_until_leaves_fit():
     assert max(map(len, parts)) <= 90 and sorted(np.concatenate(parts)) == list(range(4500))
 
 
-def test_toxicity_ignores_swapped_identities():
+def test_one_very_long_word_counts_as_fast_as_text():
+    rng = random.Random(12)
+    counter = wordpiece.PieceCounter(("▁a", "ab", "abc", "bcd", "cde", "é"))
+    letters = "".join(rng.choices("abcdeé", k=2_000_000))
+    times = []
+    for text in (letters, " ".join(letters[i:i + 7] for i in range(0, len(letters), 7))):
+        data, offsets = wordpiece.utf8(pa.array([text]))
+        begin = time.perf_counter()
+        counter.count(data, *wordpiece.word_bounds(data, offsets)[:2])
+        times.append(time.perf_counter() - begin)
+    assert times[0] < 10 * times[1] + 1
+    words = [letters[i:i + 3000] for i in range(0, 300_000, 3000)]  # more and fewer words than finish one by one
+    data, offsets = wordpiece.utf8(pa.array([" ".join(words)]))
+    starts, ends, _ = wordpiece.word_bounds(data, offsets)
+    assert counter.count(data, starts, ends).tolist() == [
+        int(counter.count(data, starts[i:i + 1], ends[i:i + 1])[0]) for i in range(len(starts))]
+
+
+def test_toxicity_ignores_swapped_identities(spark):
     rng = random.Random(7)
     texts, toxic = [], []
     for i in range(600):
@@ -224,9 +244,8 @@ def test_toxicity_ignores_swapped_identities():
         toxic.append(bad)
     gaps = []
     for penalty in (0.0, 10.0):
-        import pyarrow as pa
-
-        model = toxicity.fit_toxicity(texts, np.array(toxic), swap_penalty=penalty)
+        labels = spark.createDataFrame([(i, int(x)) for i, x in enumerate(toxic)], "doc_id long, toxic int")
+        model = toxicity.train(documents(spark, texts), labels, swap_penalty=penalty)
         women, men, bad = model.scores(pa.array(["green women", "green men", "green awfulword"]))
         gaps.append(abs(women - men))
         assert bad > 0.5

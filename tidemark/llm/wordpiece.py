@@ -9,7 +9,8 @@ The automaton is a trie of the pieces.  Where a word leaves the trie, a failure
 link leads to the state that remains once finished pieces are popped, and the
 number of popped pieces is stored beside the link.  Links are resolved into a
 full transition table, so each byte costs one table read and no piece is built.
-All words of a slice of documents advance together.
+All words of a slice of documents advance together; the few that are much longer than
+the rest finish one by one.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from tidemark.sources.tables import read_table
 WORD_START = "▁"
 _POPPED_SHIFT = 20
 _STATE_MASK = (1 << _POPPED_SHIFT) - 1
+_FEW_WORDS = 64
 
 
 def read_pieces(model_file: str) -> tuple[str, ...]:
@@ -87,6 +89,15 @@ class PieceCounter:
             self._start = step & _STATE_MASK
             self._start_count += step >> _POPPED_SHIFT
 
+    def _finish(self, state: int, count: int, letters: bytes) -> tuple[int, int]:
+        """State and count of one word after the rest of its bytes."""
+        table = memoryview(self._table)
+        for letter in letters:
+            step = table[state << 8 | letter]
+            state = step & _STATE_MASK
+            count += step >> _POPPED_SHIFT
+        return state, count
+
     def count(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The number of pieces of each word ``data[start:end]``."""
         lengths = ends - starts
@@ -96,6 +107,11 @@ class PieceCounter:
         counts = np.full(len(order), self._start_count, np.int64)
         for place in range(int(lengths.max(initial=0))):
             active = int(np.searchsorted(shorter, -place, "left"))
+            if active < _FEW_WORDS:
+                for i in range(active):
+                    letters = data[begins[i] + place:begins[i] - shorter[i]].tobytes()
+                    states[i], counts[i] = self._finish(int(states[i]), int(counts[i]), letters)
+                break
             step = self._table[states[:active] * 256 + data[begins[:active] + place]]
             states[:active] = step & _STATE_MASK
             counts[:active] += step >> _POPPED_SHIFT
