@@ -172,6 +172,22 @@ def test_panel_coverage_matrix(spark, folder, panel, store):
     check(collected(jobs.panel_coverage_matrix(spark, folder)), expected)
 
 
+def test_lookahead_audit(spark, folder, store):
+    _, candles, funding, marks, interest, universe = store
+    hours = sorted(time for _, time in candles)
+    before = hours[(len(hours) - 1) // 2].replace(hour=0)
+    end = max(time for symbol, time in candles if symbol in universe).date()
+    full, past = (brute_force_panel(*({k: v for k, v in feed.items() if k[1] < until} for feed in (
+        candles, funding, marks, interest)), universe, START, end) for until in (hours[-1] + 99 * HOUR, before))
+    keys = [key for key in past if key[1] < before]
+    found = {r.column_name: tuple(r)[1:] for r in jobs.lookahead_audit(spark, folder).collect()}
+    assert len(found) == 16 and {row[0] for row in found.values()} == {len(keys)} and keys
+    for name in set(found) - {"mom_rank", "funding_rank"}:
+        changed = [time for symbol, time in keys if full[symbol, time][name] != past[symbol, time][name]]
+        assert found[name][1:] == (len(changed), min(changed).replace(tzinfo=None) if changed else None), name
+    assert found["fwd_ret_1h"][1] > 0 and found["close"][1] == 0
+
+
 def test_archive_coverage_plan(spark):
     """Monthly files where the store has them, else a daily file for each day."""
     start, end = dt.date(2023, 12, 30), dt.date(2024, 2, 2)

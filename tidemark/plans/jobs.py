@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import quality
 from tidemark.operators.timeseries import log_return
-from tidemark.plans import factors, market, reports, research, strategy
+from tidemark.plans import factors, lookahead, market, reports, research, strategy
 from tidemark.plans.build import build_panel, ingest_feeds
 from tidemark.plans.conflicts import archive_conflicts
 from tidemark.plans.panel import plan_panel
@@ -328,6 +328,11 @@ def walk_forward_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.walk_forward_model(plan.panel, bounds=plan.bounds)
 
 
+def lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier panel values and factor ranks that data after the median candle's day changes."""
+    return lookahead.lookahead_audit(_feeds(spark, data_dir), _universe(spark, data_dir))
+
+
 # Backtests ------------------------------------------------------------------
 
 def long_short_funding_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
