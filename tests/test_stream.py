@@ -95,6 +95,7 @@ def test_new_days_read_new_lines_and_compaction_bounds_the_files(spark, scratch,
         return found
 
     monkeypatch.setattr(PanelStream, "_lines_since", recorded)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # else a plan cuts its filters off
 
     def handle(days):
         for day in days:

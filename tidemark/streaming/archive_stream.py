@@ -119,6 +119,8 @@ class PanelStream:
         folder = f"batches/generation_{base.generation if base else 0:06d}"
         commits = self._read(f"{folder}/commits", recursiveFileLookup=True)
         batches = sorted(commits.collect()) if commits is not None else []  # a small row per batch since then
+        if base is None and not batches and self._read("lines") is not None:
+            raise ValueError(f"{self.root} holds lines of an older layout; start from an empty folder")
         return History(base, folder, batches)
 
     def _stored(self, kind: str, history: History | None = None) -> DataFrame | None:
