@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from tests.archive_kit import Store, kline, ms, zipped
+from tidemark.sources import archives as scan
 from tidemark.sources.archives import archive_lines, scan_archive_files
 from tidemark.sources import feeds as fp
 from tidemark.plans.build import ingest_feeds
@@ -140,3 +143,17 @@ def test_scan_pushes_length_filter_and_keeps_parsing_in_jvm(spark, scratch):
     assert "GreaterThan(length,0)" in plan
     assert plan.count("MapInArrow") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_texts_leave_a_worker_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(scan, "BATCH_CHARS", 100)
+    texts = ["a" * 60, "b" * 60, "", "c" * 250, "d" * 10]
+    blobs = [zipped(text) for text in texts] + [b"made up, not a ZIP file"]
+    ids = list(range(len(blobs)))
+    files = pa.RecordBatch.from_pydict({"file_id": ids, "path": [f"p{i}" for i in ids], "modified_at": ids, "content": blobs})
+    found = [batch.to_pylist() for batch in scan._inflater()(iter([files]))]
+    assert [len(batch) for batch in found] == [2, 2, 2]
+    rows = sum(found, [])
+    assert [row["text"] for row in rows] == [*texts, None]
+    assert [(row["file_id"], row["path"]) for row in rows] == [(i, f"p{i}") for i in ids]
+    assert [row["error"] is None for row in rows] == [True] * 5 + [False]
